@@ -144,7 +144,8 @@ def item_sales(items: DataFrame, orders: DataFrame, payments: DataFrame) -> Data
     sums and row counts.
     """
     o = orders.select(*ORDER_COLUMNS)
-    i = items.select("order_id", "order_item_id", "product_id", "seller_id",
+    i = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+                     "freight_value",
                      (F.col("price") + F.col("freight_value")).alias("total_item_value"))
     return (i.join(o, "order_id")
             .join(first_payment_copies(payments), "order_id", "left")
@@ -156,8 +157,8 @@ def order_sales(items: DataFrame, orders: DataFrame, payments: DataFrame) -> Dat
 
     Items are summed per order before the join (partial aggregation, so the
     shuffle carries one row per order and input partition); the repeat factor
-    of payment 1 then multiplies the order's sums. Ordered from the fact, this
-    is exactly ``fact_order_items`` grouped by order.
+    of payment 1 then multiplies the order's sums. The result equals
+    ``fact_order_items`` grouped by order.
     """
     per_order = items.groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).alias("item_value"),

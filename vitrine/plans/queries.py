@@ -8,9 +8,13 @@ collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.operators import kpis
+from vitrine.operators import kpis, measures, quality, reports
+from vitrine.operators.quality import conform
 from vitrine.plans.model import Shop
+from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_TABLES
+from vitrine.sources.raw import raw_tables
 
 
 # Cleaned tables.
@@ -103,3 +107,247 @@ def kpi_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per-person lifetime value, by value descending."""
     shop = Shop(spark, folder)
     return kpis.kpi_customer_lifetime_value(shop.order_sales, shop.dim_customer)
+
+
+# Dashboard measures.
+def _star(shop: Shop) -> DataFrame:
+    return measures.star_orders(shop.order_sales, shop.dim_customer, shop.calendar)
+
+
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly dashboard cards with changes over the previous quarter."""
+    return measures.kpi_cards(_star(Shop(spark, folder)))
+
+
+def dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Grand totals of revenue, orders, AOV and customers."""
+    return measures.dashboard_totals(_star(Shop(spark, folder)))
+
+
+def gross_profit_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross profit per quarter, taking each item's freight as its cost.
+
+    The data carries no purchase costs; freight is the one cost-like amount
+    per item. Callers with real costs use ``measures.gross_profit_by_quarter``.
+    """
+    shop = Shop(spark, folder)
+    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    return measures.gross_profit_by_quarter(items, F.col("freight_value"))
+
+
+def running_revenue_qtd(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue accumulated within each quarter."""
+    return measures.running_revenue_qtd(_star(Shop(spark, folder)))
+
+
+def running_revenue_by_week_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue accumulated within each quarter, by week of quarter."""
+    return measures.running_revenue_by_week_of_quarter(_star(Shop(spark, folder)))
+
+
+def _clv(shop: Shop) -> DataFrame:
+    return measures.lifetime_value(shop.order_sales, shop.dim_customer)
+
+
+def avg_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Average customer lifetime value."""
+    return measures.avg_clv(_clv(Shop(spark, folder)))
+
+
+def clv_trend_by_first_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Average lifetime value by first-order quarter."""
+    return measures.clv_trend_by_first_quarter(_clv(Shop(spark, folder)))
+
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of persons with more than one valid order."""
+    return measures.repeat_customer_rate(_clv(Shop(spark, folder)))
+
+
+def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers by customer state, ranked."""
+    return measures.revenue_by_state(_star(Shop(spark, folder)))
+
+
+def quarterly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarterly KPIs side by side."""
+    shop = Shop(spark, folder)
+    return measures.quarterly_scorecard(
+        kpis.kpi_transaction_value_qoq(shop.order_sales, shop.calendar),
+        kpis.kpi_customer_acquisition_qoq(shop.order_sales, shop.dim_customer, shop.calendar),
+        kpis.kpi_customer_retention_qoq(shop.order_sales, shop.dim_customer, shop.calendar),
+        measures.clv_trend_by_first_quarter(_clv(shop)))
+
+
+def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, orders, AOV and customers with month-over-month change."""
+    return measures.revenue_by_month(_star(Shop(spark, folder)))
+
+
+def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders by day of week."""
+    return measures.revenue_by_weekday(_star(Shop(spark, folder)))
+
+
+def revenue_by_category_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, items and orders per English category and quarter."""
+    shop = Shop(spark, folder)
+    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    return measures.revenue_by_category_quarter(items, shop.dim_product)
+
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: items, orders, revenue and late-delivery rate."""
+    return measures.seller_performance(Shop(spark, folder).item_sales)
+
+
+def delivery_performance_by_state_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rate and mean delivery days per customer state and quarter."""
+    shop = Shop(spark, folder)
+    return measures.delivery_performance_by_state_quarter(shop.orders, shop.customers)
+
+
+def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest revenue."""
+    shop = Shop(spark, folder)
+    return measures.top_products_by_revenue(shop.item_sales, shop.dim_product)
+
+
+def approx_active_customers_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active customers per quarter."""
+    return measures.approx_active_customers_by_quarter(_star(Shop(spark, folder)))
+
+
+def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort members active in each later quarter."""
+    shop = Shop(spark, folder)
+    return measures.cohort_retention_matrix(shop.order_sales, shop.dim_customer)
+
+
+# Operational reports.
+def payment_mix_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments by type and quarter over valid orders."""
+    shop = Shop(spark, folder)
+    return reports.payment_mix_by_quarter(shop.order_payment, shop.orders)
+
+
+def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Review scores by late delivery."""
+    shop = Shop(spark, folder)
+    return reports.review_score_by_lateness(shop.order_reviews, shop.orders)
+
+
+def review_response_time_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from review creation to answer, per score."""
+    return reports.review_response_time_by_score(Shop(spark, folder).order_reviews)
+
+
+def customer_geo_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with their postcode's coordinates, city and state."""
+    shop = Shop(spark, folder)
+    return reports.customer_geo_enrichment(shop.customers, shop.geolocation)
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive valid orders of each person."""
+    shop = Shop(spark, folder)
+    return reports.customer_order_gaps(shop.order_sales, shop.dim_customer)
+
+
+# Profiling and data quality.
+def _raw(shop: Shop) -> dict[str, DataFrame]:
+    return {name: shop.raw(name) for name in RAW_TABLES}
+
+
+def _cleaned(shop: Shop) -> dict[str, DataFrame]:
+    return {name: shop.cleaned(name) for name in STORED_TABLES}
+
+
+def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tables present and their row counts."""
+    return quality.row_count_report(raw_tables(spark, folder))
+
+
+def duplicate_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-row duplicates per raw table."""
+    return quality.duplicate_count_report(_raw(Shop(spark, folder)))
+
+
+def null_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL values per column of every raw table."""
+    return quality.null_count_report(_raw(Shop(spark, folder)))
+
+
+def table_info_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, type and non-NULL count per column of the cleaned tables."""
+    shop = Shop(spark, folder)
+    tables = {name: conform(shop.cleaned(name), CLEANED_SCHEMAS[name]) for name in STORED_TABLES}
+    return quality.table_info_report(tables)
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics with exact quartiles of the cleaned numeric columns."""
+    return quality.describe_numeric(_cleaned(Shop(spark, folder)))
+
+
+def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics with approximate quartiles of the cleaned numeric columns."""
+    return quality.approx_describe_numeric(_cleaned(Shop(spark, folder)))
+
+
+def value_counts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies of payment type, review score, order status and late flag."""
+    return quality.value_counts_report(_cleaned(Shop(spark, folder)))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated key values of the cleaned tables' intended grains."""
+    return quality.check_unique_keys(_cleaned(Shop(spark, folder)))
+
+
+def translation_join_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated translated names that products use."""
+    shop = Shop(spark, folder)
+    return quality.translation_join_check(shop.category_name_translation, shop.raw("products"))
+
+
+def unmatched_category_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned products still without an English category."""
+    return quality.unmatched_category_count(Shop(spark, folder).products)
+
+
+def missing_translation_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories absent from the raw translation table."""
+    shop = Shop(spark, folder)
+    return quality.missing_translation_keys(shop.raw("products"), shop.raw("category_translation"))
+
+
+def rows_with_null_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw products without a category."""
+    return quality.rows_with_null(Shop(spark, folder).raw("products"), "product_category_name")
+
+
+def duplicate_first_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with more than one payment numbered 1."""
+    return quality.duplicate_first_payments(Shop(spark, folder).order_payment)
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan rows per relationship of the raw export."""
+    return quality.referential_integrity_report(_raw(Shop(spark, folder)))
+
+
+def calendar_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders before, inside and after the reporting calendar."""
+    shop = Shop(spark, folder)
+    return quality.calendar_coverage_report(shop.orders, shop.calendar.start, shop.calendar.end)
+
+
+def preview_head(spark: SparkSession, folder: str) -> DataFrame:
+    """First five cleaned geolocation rows by prefix."""
+    return quality.head(Shop(spark, folder).geolocation, ["geolocation_zip_code_prefix"])
+
+
+def preview_head_and_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last five cleaned order items by key."""
+    return quality.head_and_tail(Shop(spark, folder).order_items, ["order_id", "order_item_id"])
