@@ -133,4 +133,14 @@ star AS (
     FROM valid_fact f
     JOIN c_customers c ON f.customer_id = c.customer_id
     JOIN dim_date d ON f.order_date_key = d.date_key
+),
+person_metrics AS (
+    SELECT c.customer_unique_id,
+           count(DISTINCT f.order_id) AS total_orders,
+           sum(f.total_item_value) AS total_revenue,
+           CAST(min(f.order_purchase_timestamp) AS DATE) AS first_order_date,
+           CAST(max(f.order_purchase_timestamp) AS DATE) AS last_order_date
+    FROM valid_fact f
+    JOIN c_customers c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_unique_id
 )
