@@ -18,12 +18,22 @@ from vitrine.sources.raw import read_raw
 class Shop:
     """Cleaned tables and star schema over the raw export tables in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: star.Calendar = star.DEFAULT_CALENDAR):
+    def __init__(self, spark: SparkSession, folder: str, calendar: star.Calendar = star.DEFAULT_CALENDAR,
+                 raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.calendar = calendar
+        self._raw = raw
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, raw: dict[str, DataFrame],
+                    calendar: star.Calendar = star.DEFAULT_CALENDAR) -> "Shop":
+        """The model over raw tables given as DataFrames (such as one batch of an incremental load)."""
+        return cls(spark, "", calendar, raw)
 
     def raw(self, name: str) -> DataFrame:
+        if self._raw is not None:
+            return self._raw[name]
         return read_raw(self.spark, self.folder, name)
 
     # Cleaned tables, under their stored names.
@@ -98,6 +108,5 @@ class StoredShop(Shop):
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
                  calendar: star.Calendar = star.DEFAULT_CALENDAR):
         super().__init__(spark, "", calendar)
-        self._tables = tables
         for name, df in tables.items():
             self.__dict__[name] = df

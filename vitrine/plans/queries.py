@@ -7,14 +7,19 @@ collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import kpis, measures, quality, reports
 from vitrine.operators.quality import conform
+from vitrine.plans import pipelines
 from vitrine.plans.model import Shop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_TABLES
 from vitrine.sources.raw import raw_tables
+from vitrine.sources.storage import work_dir
 
 
 # Cleaned tables.
@@ -351,3 +356,30 @@ def preview_head(spark: SparkSession, folder: str) -> DataFrame:
 def preview_head_and_tail(spark: SparkSession, folder: str) -> DataFrame:
     """First and last five cleaned order items by key."""
     return quality.head_and_tail(Shop(spark, folder).order_items, ["order_id", "order_item_id"])
+
+
+# Whole jobs. Their stored tables live in the session's shared checkpoint
+# folder, at a location derived from the input folder, so a rerun on the same
+# input replaces the same tables.
+def _store(spark: SparkSession, kind: str, folder: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return work_dir(spark, kind, digest)
+
+
+def load_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the nine raw tables and replace the stored cleaned tables; row counts per table."""
+    return pipelines.load_cleaned_tables(spark, folder, _store(spark, "cleaned", folder))
+
+
+def register_star_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cleaned tables, then create or replace the star and KPI views over them."""
+    target = _store(spark, "cleaned", folder)
+    pipelines.load_cleaned_tables(spark, folder, target, report=False)
+    return pipelines.register_star_views(spark, target)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cleaned tables, then rebuild and store every dashboard table."""
+    cleaned = _store(spark, "cleaned", folder)
+    pipelines.load_cleaned_tables(spark, folder, cleaned, report=False)
+    return pipelines.dashboard_refresh(spark, cleaned, _store(spark, "dashboard", folder))

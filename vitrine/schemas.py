@@ -77,17 +77,3 @@ CLEANED_SCHEMAS: dict[str, T.StructType] = {
 STORED_TABLES = tuple(STORED_NAME[name] for name in (
     "customers", "geolocation", "order_items", "order_payments", "order_reviews",
     "shop_orders", "category_translation", "products", "sellers"))
-
-# Column types for a relational target, per stored table (text, integer,
-# double, numeric money, timestamp, boolean).
-_SQL_TYPE = {
-    "string": "TEXT", "int": "INTEGER", "double": "DOUBLE PRECISION",
-    "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN",
-    "decimal(10,2)": "NUMERIC(10,2)", "decimal(12,2)": "NUMERIC(12,2)",
-}
-
-
-def sql_column_types(table: str) -> str:
-    """Column type list for CREATE TABLE of a stored cleaned table, e.g. 'order_id TEXT, ...'."""
-    return ", ".join(f"{f.name} {_SQL_TYPE[f.dataType.simpleString()]}"
-                     for f in CLEANED_SCHEMAS[table].fields)
