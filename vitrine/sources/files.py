@@ -14,14 +14,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The archive parsers run in Python workers; shipping them by value means the
+# workers need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Batch size for rows handed back from the archive parser.
 ARCHIVE_BATCH_ROWS = 10_000
 
