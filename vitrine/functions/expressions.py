@@ -42,11 +42,27 @@ def parse_timestamp(col: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
                   ).otherwise(parsed)
 
 
-def elapsed_days(start: Column | str, end: Column | str) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, rounded down (negative when reversed)."""
+def _micros_of_day(t: Column) -> Column:
+    return (F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long"))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` of zone-less timestamps, whatever the session zone.
+
+    Built from calendar parts (days between the dates, then time of day), so a
+    wall-clock time that does not exist in the session's zone, such as the
+    hour skipped by a daylight-saving change, counts like any other.
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", s, e)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(e) - _micros_of_day(s)
+
+
+def elapsed_days(start: Column | str, end: Column | str) -> Column:
+    """Whole 24-hour periods from ``start`` to ``end``, rounded down (negative when reversed)."""
+    micros = micros_between(start, end)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
 
 

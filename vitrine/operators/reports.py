@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.expressions import pct_of, rounded_ratio, year_quarter
+from vitrine.functions.expressions import micros_between, pct_of, rounded_ratio, year_quarter
 from vitrine.operators.common import is_valid_order, lookup_join
 from vitrine.operators.ordered import previous_in_order
 from vitrine.operators.star import with_person
@@ -51,8 +51,7 @@ def review_score_by_lateness(reviews: DataFrame, orders: DataFrame) -> DataFrame
 
 def review_response_time_by_score(reviews: DataFrame) -> DataFrame:
     """Per review score: reviews answered and the mean and largest hours from creation to answer."""
-    hours = (F.timestamp_diff("MICROSECOND", F.col("review_creation_date"),
-                              F.col("review_answer_timestamp")) / F.lit(3_600_000_000.0))
+    hours = micros_between("review_creation_date", "review_answer_timestamp") / F.lit(3_600_000_000.0)
     timed = reviews.where(F.col("review_creation_date").isNotNull()
                           & F.col("review_answer_timestamp").isNotNull())
     return (timed.groupBy("review_score")
