@@ -35,7 +35,8 @@ ARCHIVE_BATCH_ROWS = 10_000
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A CSV export with a header; quoted fields may hold commas, quotes and line breaks."""
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
+              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -44,9 +45,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, every text field quoted, NULL and empty both empty."""
+    """Write ``df`` as CSV with a header, every text field quoted, NULL and empty both empty.
+
+    Text is written as it is: surrounding spaces and line breaks are kept.
+    """
     (df.write.mode("overwrite").option("header", True).option("quoteAll", True)
      .option("escape", '"').option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n").csv(path))
 
 
