@@ -120,30 +120,32 @@ def rounded_ratio(num: Column, den: Column, num_scale: int = 0, den_scale: int =
     """num / den rounded to ``places`` half away from zero, exactly, as decimal(38, places).
 
     ``num_scale`` and ``den_scale`` are the decimal scales of the inputs (0 for
-    integers). NULL when either input is NULL or ``den`` is 0.
+    integers). NULL when either input is NULL or ``den`` is 0. Both sides are
+    scaled to integers; the exact remainder then decides the rounding step.
     """
     a = _unscaled(num, num_scale)
     b = _unscaled(den, den_scale)
     shift = den_scale - num_scale + places
     if shift > 0:
-        a = a * F.lit(10 ** shift).cast("decimal(38,0)")
+        a = (a * F.lit(10 ** shift).cast("decimal(38,0)")).cast("decimal(38,0)")
     elif shift < 0:
-        b = b * F.lit(10 ** (-shift)).cast("decimal(38,0)")
-    a = a.cast("decimal(38,0)")
-    b = b.cast("decimal(38,0)")
-    top = (F.abs(a) * 2 + F.abs(b)).cast("decimal(38,0)")
-    bottom = (F.abs(b) * 2).cast("decimal(38,0)")
-    # Exact floor division of positive decimals: subtract the remainder first.
-    magnitude = ((top - top % bottom) / bottom).cast("decimal(38,0)")
-    negative = (a < 0) != (b < 0)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
+        b = (b * F.lit(10 ** (-shift)).cast("decimal(38,0)")).cast("decimal(38,0)")
+    remainder = a % b
+    # a - remainder is a multiple of b, so this division is exact.
+    truncated = ((a - remainder) / b).cast("decimal(38,0)")
+    away = F.when((a < 0) == (b < 0), F.lit(1)).otherwise(F.lit(-1))
+    rounded = F.when(F.abs(remainder) * 2 >= F.abs(b), truncated + away).otherwise(truncated)
     if places:
-        signed = signed * F.lit(Decimal(1).scaleb(-places))
-    return F.when(b != 0, signed.cast(f"decimal(38,{places})"))
+        rounded = rounded * F.lit(Decimal(1).scaleb(-places))
+    return F.when(b != 0, rounded.cast(f"decimal(38,{places})"))
 
 
 def pct_change(current: Column, previous: Column, scale: int = 0) -> Column:
-    """(current - previous) x 100 / previous, rounded to 2 places; NULL if previous is NULL or 0."""
+    """(current - previous) x 100 / previous, rounded to 2 places; NULL if previous is NULL or 0.
+
+    Pass ``previous`` as a column reference (not a window expression), since it
+    appears several times in the result.
+    """
     return rounded_ratio((current - previous) * F.lit(100), previous, scale, scale)
 
 

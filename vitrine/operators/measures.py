@@ -53,9 +53,11 @@ def kpi_cards(star: DataFrame) -> DataFrame:
                       F.count_distinct("customer_unique_id").alias("customers"))
                  .withColumn("aov", _aov()))
     w = Window.orderBy("year", "quarter")
+    measured = ("total_revenue", "total_orders", "aov", "customers")
+    quarterly = quarterly.withColumns({f"_prev_{m}": F.lag(m).over(w) for m in measured})
 
     def change(name: str, scale: int) -> Column:
-        return pct_change(F.col(name), F.lag(name).over(w), scale).alias(f"{name.split('_')[-1]}_qoq_pct")
+        return pct_change(F.col(name), F.col(f"_prev_{name}"), scale).alias(f"{name.split('_')[-1]}_qoq_pct")
 
     return quarterly.select(
         "year", "quarter", "year_quarter", "total_revenue", "total_orders", "aov", "customers",
@@ -85,10 +87,11 @@ def gross_profit_by_quarter(star_item_rows: DataFrame, cost: Column) -> DataFram
     profit = (F.col("total_revenue") - F.col("total_cost")).cast("decimal(22,2)")
     w = Window.orderBy("year", "quarter")
     return (quarterly.withColumn("gross_profit", profit)
+            .withColumn("_prev", F.lag("gross_profit").over(w))
             .select("year", "quarter", "year_quarter", "total_revenue", "total_cost", "gross_profit",
                     pct_of(F.col("gross_profit"), F.col("total_revenue"), 2, 2)
                     .alias("gross_profit_margin_pct"),
-                    pct_change(F.col("gross_profit"), F.lag("gross_profit").over(w), 2)
+                    pct_change(F.col("gross_profit"), F.col("_prev"), 2)
                     .alias("gross_profit_qoq_pct"))
             .orderBy("year", "quarter"))
 
@@ -175,9 +178,9 @@ def revenue_by_month(star: DataFrame) -> DataFrame:
     """Per month with sales: revenue, orders, AOV, customers and change over the previous month row."""
     monthly = (star.groupBy(year_month("purchase_date").alias("year_month"))
                .agg(*_order_measures(), F.count_distinct("customer_unique_id").alias("customers")))
-    prev = F.lag("total_revenue").over(Window.orderBy("year_month"))
+    monthly = monthly.withColumn("_prev", F.lag("total_revenue").over(Window.orderBy("year_month")))
     return (monthly.select("year_month", "total_revenue", "total_orders", _aov(), "customers",
-                           pct_change(F.col("total_revenue"), prev, 2).alias("revenue_mom_pct"))
+                           pct_change(F.col("total_revenue"), F.col("_prev"), 2).alias("revenue_mom_pct"))
             .orderBy("year_month"))
 
 
