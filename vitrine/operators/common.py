@@ -52,7 +52,8 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
     return [r[key] for r in rows]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``facts`` to a lookup table unique on ``key``, safe against hot keys.
 
     A small lookup is broadcast. A large one is joined by shuffle, except the
@@ -60,7 +61,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     the matching lookup rows (at most one per hot key), so no single reducer
     receives a hot key's share of the facts.
     """
-    small = bounded_broadcast(lookup)
+    small = bounded_broadcast(lookup, max_broadcast_rows)
     if small is not lookup:
         return facts.join(small, key, how)
     hot = hot_keys(facts, key)

@@ -34,7 +34,7 @@ def star_items(item_sales: DataFrame, dim_cust: DataFrame,
                calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Item-grain star with ``copies`` (fact rows per item), same filters as ``star_orders``."""
     valid = item_sales.where(is_valid_order())
-    return with_calendar(with_person(valid, dim_cust), calendar)
+    return with_calendar(with_person(valid, dim_cust, "customer_state"), calendar)
 
 
 def _order_measures() -> list[Column]:
@@ -304,3 +304,37 @@ def cohort_retention_matrix(order_sales: DataFrame, dim_cust: DataFrame) -> Data
 def lifetime_value(order_sales: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """The lifetime value view without its presentation sort, for further aggregation."""
     return kpi_customer_lifetime_value(order_sales, dim_cust, ordered=False)
+
+
+def revenue_by_seller_state(star_item_rows: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state and quarter: revenue, fact rows, orders, delivered and late orders, late rate.
+
+    Items are first reduced to one row per (quarter, seller, order); the seller
+    lookup then joins one row per seller of an order.
+    """
+    per_seller_order = (star_item_rows
+                        .groupBy("year_quarter", "seller_id", "order_id")
+                        .agg(F.sum(F.col("total_item_value") * F.col("copies")).alias("_value"),
+                             F.sum("copies").alias("_rows"), F.max("is_late").alias("is_late")))
+    with_state = lookup_join(per_seller_order, sellers.select("seller_id", "seller_state"), "seller_id")
+    per_state_order = (with_state.groupBy("seller_state", "year_quarter", "order_id")
+                       .agg(F.sum("_value").alias("_value"), F.sum("_rows").alias("_rows"),
+                            F.max("is_late").alias("is_late")))
+    return (per_state_order.groupBy("seller_state", "year_quarter")
+            .agg(F.sum("_value").cast("decimal(21,2)").alias("total_revenue"),
+                 F.sum("_rows").cast("long").alias("item_rows"),
+                 F.count(F.lit(1)).alias("total_orders"),
+                 F.count("is_late").alias("delivered_orders"),
+                 F.count_if("is_late").alias("late_orders"))
+            .withColumn("late_rate_pct", pct_of(F.col("late_orders"), F.col("delivered_orders")))
+            .orderBy("seller_state", "year_quarter"))
+
+
+def freight_share_by_state(star_item_rows: DataFrame) -> DataFrame:
+    """Per customer state and quarter: item value, freight, and freight as a share of item value."""
+    agg = (star_item_rows.groupBy("customer_state", "year_quarter")
+           .agg(F.sum(F.col("total_item_value") * F.col("copies")).cast("decimal(21,2)").alias("total_value"),
+                F.sum(F.col("freight_value") * F.col("copies")).cast("decimal(21,2)").alias("total_freight")))
+    return (agg.withColumn("freight_share_pct",
+                           pct_of(F.col("total_freight"), F.col("total_value"), 2, 2))
+            .orderBy("customer_state", "year_quarter"))

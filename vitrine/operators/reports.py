@@ -90,3 +90,16 @@ def customer_order_gaps(order_sales: DataFrame, dim_cust: DataFrame) -> DataFram
             .select("customer_unique_id", "order_id", "previous_order_id",
                     F.datediff(F.to_date("order_purchase_timestamp"),
                                F.to_date("previous_order_purchase_timestamp")).alias("gap_days")))
+
+
+def seller_geo_enrichment(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Every seller with its postcode's cleaned coordinates, city and state (NULL when unknown)."""
+    geo = geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
+        F.col("geolocation_lat").alias("geo_lat"), F.col("geolocation_lng").alias("geo_lng"),
+        F.col("geolocation_city").alias("geo_city"), F.col("geolocation_state").alias("geo_state"))
+    joined = lookup_join(sellers.select("seller_id", "seller_zip_code_prefix", "seller_state"), geo,
+                         "seller_zip_code_prefix")
+    return joined.select("seller_id", "seller_zip_code_prefix", "seller_state", "geo_lat", "geo_lng",
+                         "geo_city", "geo_state",
+                         (F.col("seller_state") == F.col("geo_state")).alias("state_matches"))

@@ -229,6 +229,20 @@ def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return measures.cohort_retention_matrix(shop.order_sales, shop.dim_customer)
 
 
+def revenue_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and late-delivery rate per seller state and quarter."""
+    shop = Shop(spark, folder)
+    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    return measures.revenue_by_seller_state(items, shop.sellers)
+
+
+def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight as a share of item value per customer state and quarter."""
+    shop = Shop(spark, folder)
+    return measures.freight_share_by_state(
+        measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar))
+
+
 # Operational reports.
 def payment_mix_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Payments by type and quarter over valid orders."""
@@ -253,6 +267,12 @@ def customer_geo_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_geo_enrichment(shop.customers, shop.geolocation)
 
 
+def seller_geo_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers with their postcode's coordinates, city and state."""
+    shop = Shop(spark, folder)
+    return reports.seller_geo_enrichment(shop.sellers, shop.geolocation)
+
+
 def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Days between consecutive valid orders of each person."""
     shop = Shop(spark, folder)
