@@ -99,3 +99,17 @@ def test_archive_loads_only_csv_members(spark, small, scratch):
     assert got == {"shop_orders.csv": (len(orders), 8), "sellers.csv": (len(sellers), 4)}
     assert spark.table("sellers").where(F.col("seller_zip_code_prefix").isNull()).count() == \
         int(sellers["seller_zip_code_prefix"].isna().sum())
+
+
+def test_dashboard_refresh_stores_the_query_results(spark, small, scratch):
+    from vitrine.plans import queries
+    cleaned, out = os.path.join(scratch, "cleaned"), os.path.join(scratch, "dashboard")
+    pipelines.load_cleaned_tables(spark, small, cleaned, report=False)
+    counts = _counts(pipelines.dashboard_refresh(spark, cleaned, out))
+    assert set(counts) == set(pipelines.DASHBOARD_TABLES)
+    for name in ("kpi_cards", "quarterly_scorecard", "revenue_by_state", "kpi_customer_lifetime_value",
+                 "running_revenue_by_week_of_quarter", "clv_trend_by_first_quarter"):
+        stored = read_table(spark, out, name)
+        fresh = getattr(queries, name)(spark, small)
+        assert stored.count() == fresh.count() == counts[name], name
+        assert stored.exceptAll(fresh).count() == 0, name

@@ -19,6 +19,7 @@ from vitrine.functions.expressions import (
     year_quarter,
 )
 from vitrine.operators.common import is_valid_order, lookup_join
+from vitrine.operators import kpis
 from vitrine.operators.kpis import kpi_customer_lifetime_value
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar, with_calendar, with_person
 
@@ -161,6 +162,28 @@ def revenue_by_state(star: DataFrame, top: int | None = None) -> DataFrame:
     return ranked.orderBy("revenue_rank", "customer_state")
 
 
+def quarterly_kpis(order_sales: DataFrame, dim_cust: DataFrame,
+                   calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, DataFrame]:
+    """The four KPI views and the lifetime value trend, sharing one pass over the sales.
+
+    The valid order-grain sales and their join to persons are checkpointed
+    once (in the shared checkpoint folder); every KPI then reads those instead
+    of repeating the item aggregation and the joins.
+    """
+    sales = kpis.valid_sales(order_sales).checkpoint(eager=True)
+    people = with_person(sales, dim_cust, "customer_state").checkpoint(eager=True)
+    clv = kpis.lifetime_value_of(people, ordered=False)
+    return {
+        "kpi_transaction_value_qoq": kpis.kpi_transaction_value_qoq(sales, calendar),
+        "kpi_customer_acquisition_qoq": kpis.new_customers_growth(
+            kpis.quarterly_new_customers(kpis.first_orders_of(people), calendar)),
+        "kpi_customer_retention_qoq": kpis.retention_of(people, calendar),
+        "kpi_customer_lifetime_value": clv,
+        "clv_trend_by_first_quarter": clv_trend_by_first_quarter(clv),
+        "star": with_calendar(people, calendar),
+    }
+
+
 def quarterly_scorecard(value_qoq: DataFrame, acquisition: DataFrame, retention: DataFrame,
                         clv_trend: DataFrame) -> DataFrame:
     """The quarterly KPI tables side by side, one row per quarter of the transaction value KPI."""

@@ -21,6 +21,7 @@ from vitrine.plans.model import Shop, StoredShop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
 from vitrine.sources import files
 from vitrine.sources.sinks import ensure_namespace, read_table, write_table
+from vitrine.sources.storage import checkpoint_dir
 
 
 def _counts(frames: dict[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -132,26 +133,29 @@ DASHBOARD_TABLES = (
 def dashboard_refresh(spark: SparkSession, cleaned: str, target: str) -> DataFrame:
     """Rebuild and replace every dashboard table in ``target`` from the cleaned tables in ``cleaned``.
 
-    The order-grain sales, which all KPIs share, are checkpointed once (in the
-    shared checkpoint folder) so the thirteen tables do not recompute the
-    joins. Returns one row per stored table with its row count.
+    The valid order-grain sales and their join to persons, which all KPIs
+    share, are checkpointed once (in the shared checkpoint folder) so the
+    thirteen tables do not repeat the item aggregation and the joins. Returns
+    one row per stored table with its row count.
     """
     shop = stored_shop(spark, cleaned)
-    shop.__dict__["order_sales"] = shop.order_sales.checkpoint(eager=True)
-    views = star_views(shop)
-    star = measures.star_orders(shop.order_sales, shop.dim_customer, shop.calendar)
-    clv = measures.lifetime_value(shop.order_sales, shop.dim_customer)
-    trend = measures.clv_trend_by_first_quarter(clv)
+    checkpoint_dir(spark)
+    shared = measures.quarterly_kpis(shop.order_sales, shop.dim_customer, shop.calendar)
+    star = shared["star"]
     tables = {
-        **views,
-        "kpi_customer_lifetime_value": clv,
+        "fact_order_items": shop.fact_order_items,
+        "dim_date": shop.dim_date,
+        "dim_customer": shop.dim_customer,
+        "dim_product": shop.dim_product,
+        **{name: shared[name] for name in (
+            "kpi_transaction_value_qoq", "kpi_customer_acquisition_qoq", "kpi_customer_retention_qoq",
+            "kpi_customer_lifetime_value", "clv_trend_by_first_quarter")},
         "kpi_cards": measures.kpi_cards(star),
         "running_revenue_by_week_of_quarter": measures.running_revenue_by_week_of_quarter(star),
         "revenue_by_state": measures.revenue_by_state(star),
-        "clv_trend_by_first_quarter": trend,
         "quarterly_scorecard": measures.quarterly_scorecard(
-            views["kpi_transaction_value_qoq"], views["kpi_customer_acquisition_qoq"],
-            views["kpi_customer_retention_qoq"], trend),
+            shared["kpi_transaction_value_qoq"], shared["kpi_customer_acquisition_qoq"],
+            shared["kpi_customer_retention_qoq"], shared["clv_trend_by_first_quarter"]),
     }
     ensure_namespace(spark, target)
     for name in DASHBOARD_TABLES:

@@ -19,7 +19,7 @@ from vitrine.plans import pipelines
 from vitrine.plans.model import Shop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_TABLES
 from vitrine.sources.raw import raw_tables
-from vitrine.sources.storage import work_dir
+from vitrine.sources.storage import checkpoint_dir, work_dir
 
 
 # Cleaned tables.
@@ -177,11 +177,11 @@ def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def quarterly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly KPIs side by side."""
     shop = Shop(spark, folder)
+    checkpoint_dir(spark)
+    views = measures.quarterly_kpis(shop.order_sales, shop.dim_customer, shop.calendar)
     return measures.quarterly_scorecard(
-        kpis.kpi_transaction_value_qoq(shop.order_sales, shop.calendar),
-        kpis.kpi_customer_acquisition_qoq(shop.order_sales, shop.dim_customer, shop.calendar),
-        kpis.kpi_customer_retention_qoq(shop.order_sales, shop.dim_customer, shop.calendar),
-        measures.clv_trend_by_first_quarter(_clv(shop)))
+        views["kpi_transaction_value_qoq"], views["kpi_customer_acquisition_qoq"],
+        views["kpi_customer_retention_qoq"], views["clv_trend_by_first_quarter"])
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
