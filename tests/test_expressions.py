@@ -63,10 +63,11 @@ def _half_up(fr: Fraction) -> Decimal:
 def test_rounded_ratio_is_exact(spark, pairs):
     rows = [(Decimal(n) / 100, d) for n, d in pairs]
     df = spark.createDataFrame(rows, "n decimal(21,2), d long")
-    got = df.select(X.rounded_ratio(F.col("n"), F.col("d"), 2, 0).alias("r")).collect()
+    got = df.select(X.rounded_ratio(F.col("n"), F.col("d"), 2, 0).alias("r"),
+                    X.rounded_ratio("n", "d", 2, 0).alias("s")).collect()
     for (n, d), r in zip(pairs, got):
         want = None if d == 0 else _half_up(Fraction(n, 100) / d)
-        assert r.r == want
+        assert r.r == want and r.s == want
 
 
 def test_percent_change_and_share(spark):

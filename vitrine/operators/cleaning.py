@@ -47,7 +47,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("customer_id").cast("string"),
         F.col("customer_unique_id").cast("string"),
-        zero_pad(F.col("customer_zip_code_prefix").cast("string")).alias("customer_zip_code_prefix"),
+        zero_pad("CAST(customer_zip_code_prefix AS STRING)").alias("customer_zip_code_prefix"),
         F.col("customer_city").cast("string"),
         F.col("customer_state").cast("string"),
     )
@@ -57,7 +57,7 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
     """Sellers with the postcode prefix zero-padded to five digits; every row kept."""
     return raw.select(
         F.col("seller_id").cast("string"),
-        zero_pad(F.col("seller_zip_code_prefix").cast("string")).alias("seller_zip_code_prefix"),
+        zero_pad("CAST(seller_zip_code_prefix AS STRING)").alias("seller_zip_code_prefix"),
         F.col("seller_city").cast("string"),
         F.col("seller_state").cast("string"),
     )
@@ -82,7 +82,7 @@ def geolocation_distinct(raw: DataFrame, order_col: str = "line_no") -> DataFram
     the smallest ``order_col`` as its position in the export.
     """
     padded = raw.select(
-        zero_pad(F.col("geolocation_zip_code_prefix").cast("string")).alias("geolocation_zip_code_prefix"),
+        zero_pad("CAST(geolocation_zip_code_prefix AS STRING)").alias("geolocation_zip_code_prefix"),
         F.col("geolocation_lat").cast("double"),
         F.col("geolocation_lng").cast("double"),
         F.col("geolocation_city").cast("string"),

@@ -44,7 +44,7 @@ def _order_measures() -> list[Column]:
 
 
 def _aov() -> Column:
-    return rounded_ratio(F.col("total_revenue"), F.col("total_orders"), 2, 0).alias("aov")
+    return rounded_ratio("total_revenue", "total_orders", 2, 0).alias("aov")
 
 
 def kpi_cards(star: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def kpi_cards(star: DataFrame) -> DataFrame:
     quarterly = quarterly.withColumns({f"_prev_{m}": F.lag(m).over(w) for m in measured})
 
     def change(name: str, scale: int) -> Column:
-        return pct_change(F.col(name), F.col(f"_prev_{name}"), scale).alias(f"{name.split('_')[-1]}_qoq_pct")
+        return pct_change(name, f"_prev_{name}", scale).alias(f"{name.split('_')[-1]}_qoq_pct")
 
     return quarterly.select(
         "year", "quarter", "year_quarter", "total_revenue", "total_orders", "aov", "customers",
@@ -90,9 +90,9 @@ def gross_profit_by_quarter(star_item_rows: DataFrame, cost: Column) -> DataFram
     return (quarterly.withColumn("gross_profit", profit)
             .withColumn("_prev", F.lag("gross_profit").over(w))
             .select("year", "quarter", "year_quarter", "total_revenue", "total_cost", "gross_profit",
-                    pct_of(F.col("gross_profit"), F.col("total_revenue"), 2, 2)
+                    pct_of("gross_profit", "total_revenue", 2, 2)
                     .alias("gross_profit_margin_pct"),
-                    pct_change(F.col("gross_profit"), F.col("_prev"), 2)
+                    pct_change("gross_profit", "_prev", 2)
                     .alias("gross_profit_qoq_pct"))
             .orderBy("year", "quarter"))
 
@@ -127,7 +127,7 @@ def avg_clv(clv: DataFrame) -> DataFrame:
     return (clv.agg(F.count(F.lit(1)).alias("customers"),
                     F.sum("customer_lifetime_value").cast("decimal(21,2)").alias("total_clv"))
             .select("customers", "total_clv",
-                    rounded_ratio(F.col("total_clv"), F.col("customers"), 2, 0).alias("avg_clv")))
+                    rounded_ratio("total_clv", "customers", 2, 0).alias("avg_clv")))
 
 
 def clv_trend_by_first_quarter(clv: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def clv_trend_by_first_quarter(clv: DataFrame) -> DataFrame:
                  F.sum("customer_lifetime_value").alias("_total"),
                  F.count_if("is_repeat_customer").alias("repeat_customers"))
             .select("year_quarter", "customers",
-                    rounded_ratio(F.col("_total"), F.col("customers"), 2, 0).alias("avg_clv"),
+                    rounded_ratio("_total", "customers", 2, 0).alias("avg_clv"),
                     "repeat_customers")
             .orderBy("year_quarter"))
 
@@ -147,7 +147,7 @@ def repeat_customer_rate(clv: DataFrame) -> DataFrame:
     return (clv.agg(F.count(F.lit(1)).alias("customers"),
                     F.count_if("is_repeat_customer").alias("repeat_customers"))
             .select("customers", "repeat_customers",
-                    pct_of(F.col("repeat_customers"), F.col("customers")).alias("repeat_customer_rate_pct")))
+                    pct_of("repeat_customers", "customers").alias("repeat_customer_rate_pct")))
 
 
 def revenue_by_state(star: DataFrame, top: int | None = None) -> DataFrame:
@@ -203,7 +203,7 @@ def revenue_by_month(star: DataFrame) -> DataFrame:
                .agg(*_order_measures(), F.count_distinct("customer_unique_id").alias("customers")))
     monthly = monthly.withColumn("_prev", F.lag("total_revenue").over(Window.orderBy("year_month")))
     return (monthly.select("year_month", "total_revenue", "total_orders", _aov(), "customers",
-                           pct_change(F.col("total_revenue"), F.col("_prev"), 2).alias("revenue_mom_pct"))
+                           pct_change("total_revenue", "_prev", 2).alias("revenue_mom_pct"))
             .orderBy("year_month"))
 
 
@@ -250,7 +250,7 @@ def seller_performance(item_sales: DataFrame) -> DataFrame:
                  F.sum("_value").cast("decimal(21,2)").alias("total_revenue"),
                  F.count("is_late").alias("delivered_orders"),
                  F.count_if("is_late").alias("late_orders"))
-            .withColumn("late_rate_pct", pct_of(F.col("late_orders"), F.col("delivered_orders")))
+            .withColumn("late_rate_pct", pct_of("late_orders", "delivered_orders"))
             .orderBy("seller_id"))
 
 
@@ -283,9 +283,9 @@ def delivery_performance_by_state_quarter(orders: DataFrame, customers: DataFram
                 F.sum("delivery_time_days").alias("_days"),
                 F.sum("target_delivery_time_days").alias("_target")))
     return (agg.select("customer_state", "year_quarter", "delivered_orders", "late_orders",
-                       pct_of(F.col("late_orders"), F.col("delivered_orders")).alias("late_rate_pct"),
-                       rounded_ratio(F.col("_days"), F.col("delivered_orders")).alias("avg_delivery_days"),
-                       rounded_ratio(F.col("_target"), F.col("delivered_orders")).alias("avg_target_days"))
+                       pct_of("late_orders", "delivered_orders").alias("late_rate_pct"),
+                       rounded_ratio("_days", "delivered_orders").alias("avg_delivery_days"),
+                       rounded_ratio("_target", "delivered_orders").alias("avg_target_days"))
             .orderBy("customer_state", "year_quarter"))
 
 
@@ -349,7 +349,7 @@ def revenue_by_seller_state(star_item_rows: DataFrame, sellers: DataFrame) -> Da
                  F.count(F.lit(1)).alias("total_orders"),
                  F.count("is_late").alias("delivered_orders"),
                  F.count_if("is_late").alias("late_orders"))
-            .withColumn("late_rate_pct", pct_of(F.col("late_orders"), F.col("delivered_orders")))
+            .withColumn("late_rate_pct", pct_of("late_orders", "delivered_orders"))
             .orderBy("seller_state", "year_quarter"))
 
 
@@ -359,5 +359,5 @@ def freight_share_by_state(star_item_rows: DataFrame) -> DataFrame:
            .agg(F.sum(F.col("total_item_value") * F.col("copies")).cast("decimal(21,2)").alias("total_value"),
                 F.sum(F.col("freight_value") * F.col("copies")).cast("decimal(21,2)").alias("total_freight")))
     return (agg.withColumn("freight_share_pct",
-                           pct_of(F.col("total_freight"), F.col("total_value"), 2, 2))
+                           pct_of("total_freight", "total_value", 2, 2))
             .orderBy("customer_state", "year_quarter"))

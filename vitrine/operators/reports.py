@@ -31,7 +31,7 @@ def payment_mix_by_quarter(payments: DataFrame, orders: DataFrame) -> DataFrame:
                 F.sum("_inst").alias("_inst")))
     return (agg.select("year_quarter", "payment_type", F.col("payment_rows").cast("long"), "orders",
                        "total_value",
-                       rounded_ratio(F.col("_inst"), F.col("payment_rows")).alias("avg_installments"))
+                       rounded_ratio("_inst", "payment_rows").alias("avg_installments"))
             .orderBy("year_quarter", "payment_type"))
 
 
@@ -44,8 +44,8 @@ def review_score_by_lateness(reviews: DataFrame, orders: DataFrame) -> DataFrame
                 F.sum("review_score").alias("_score"),
                 F.count_if(F.col("review_score") <= 2).alias("_low")))
     return (agg.select("is_late", "reviews",
-                       rounded_ratio(F.col("_score"), F.col("reviews")).alias("avg_score"),
-                       pct_of(F.col("_low"), F.col("reviews")).alias("low_score_pct"))
+                       rounded_ratio("_score", "reviews").alias("avg_score"),
+                       pct_of("_low", "reviews").alias("low_score_pct"))
             .orderBy("is_late"))
 
 

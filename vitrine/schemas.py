@@ -1,7 +1,7 @@
 """Table names and the typed schema of every cleaned table.
 
 The raw exports arrive with text timestamps and postcodes and double money;
-cleaning turns each into the schema below. The schemas are the contract the
+cleaning turns each into the schema below. These declared schemas are what the
 load step checks before it writes anything.
 """
 
