@@ -28,7 +28,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-               .config("spark.executorEnv.PYTHONPATH", REPO))
+               .config("spark.executorEnv.PYTHONPATH", REPO)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="vitrine-test-warehouse-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

@@ -39,3 +39,21 @@ def test_kpi_scans_read_only_needed_columns(spark, small):
 def test_aggregations_combine_before_shuffle(spark, small):
     plan = plan_text(queries.kpi_customer_lifetime_value(spark, small))
     assert "partial_sum" in plan and "partial_min" in plan and "partial_count" in plan
+
+
+def test_bucketed_tables_join_without_shuffle(spark, small):
+    from vitrine.plans import pipelines
+    from vitrine.operators import kpis
+    pipelines.load_cleaned_tables(spark, small, "catalog:vitrine_bucketed", report=False, buckets=4)
+    shop = pipelines.stored_shop(spark, "catalog:vitrine_bucketed")
+    # Large tables are joined by sort-merge; keep these small ones from being broadcast.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(shop.order_sales)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert kpis.kpi_transaction_value_qoq(shop.order_sales).collect() == \
+        queries.kpi_transaction_value_qoq(spark, small).collect()

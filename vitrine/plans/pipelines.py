@@ -60,12 +60,25 @@ def cleaned_tables(shop: Shop, report: bool = True) -> dict[str, DataFrame]:
     return out
 
 
+# Bucketing columns of the stored tables that the star schema joins on.
+BUCKET_COLUMNS = {
+    "orders": ["order_id"],
+    "order_items": ["order_id"],
+    "order_payment": ["order_id"],
+    "order_reviews": ["order_id"],
+    "customers": ["customer_id"],
+}
+
+
 def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
-                        report: bool = True) -> DataFrame:
+                        report: bool = True, buckets: int | None = None) -> DataFrame:
     """Clean the nine raw tables in ``folder`` and replace the stored cleaned tables in ``target``.
 
-    ``target`` is a folder or 'catalog:<namespace>'. Returns one row per
-    stored table with the number of rows stored.
+    ``target`` is a folder or 'catalog:<namespace>'. With a catalog target and
+    ``buckets``, the order-grained tables are stored bucketed by order_id and
+    customers by customer_id, so the fact's joins and per-order aggregations
+    over the stored tables run without a shuffle. Returns one row per stored
+    table with the number of rows stored.
     """
     shop = Shop(spark, folder)
     geo, geo_report = cleaning.clean_geolocation(shop.raw("geolocation"), report=True)
@@ -73,7 +86,8 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     tables = cleaned_tables(shop, report)
     ensure_namespace(spark, target)
     for name, df in tables.items():
-        write_table(df, target, name)
+        bucket = (buckets, BUCKET_COLUMNS[name]) if buckets and name in BUCKET_COLUMNS else None
+        write_table(df, target, name, bucket_by=bucket)
     stored = {name: read_table(spark, target, name) for name in STORED_TABLES}
     quality.assert_unique(stored["geolocation"], ["geolocation_zip_code_prefix"], "geolocation")
     if report:
