@@ -111,3 +111,20 @@ def test_value_counts_skip_nulls_and_keep_repeats(spark):
     got = {(r.column_name, r.value): r.frequency for r in report.collect()}
     assert got == {("order_status", "a"): 2, ("order_status", "b"): 1, ("is_late", "true"): 2,
                    ("is_late", "false"): 1, ("payment_type", "x"): 1, ("review_score", "5"): 1}
+
+
+def test_clean_products_fails_when_lookup_adds_rows(spark):
+    products = _products(spark, ["pc_gamer", "casa"])
+    raw_translation = spark.createDataFrame([("pc_gamer", "pc_gamer")], "product_category_name string, "
+                                            "product_category_name_english string")
+    with pytest.raises(ValueError, match="pc_gamer"):
+        cleaning.clean_products(products, cleaning.clean_category_translation(raw_translation))
+
+
+def test_repeated_key_guard_raises_when_run(spark):
+    from vitrine.operators.common import fail_on_repeated
+    ok = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert fail_on_repeated(ok, ["k"], "t").count() == 2
+    bad = spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int")
+    with pytest.raises(Exception, match="repeated key a"):
+        fail_on_repeated(bad, ["k"], "t").collect()

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.common import bounded_broadcast
+from vitrine.operators.common import bounded_broadcast, fail_on_repeated
 from vitrine.functions.expressions import (
     elapsed_days, parse_timestamp, round_money, zero_pad,
 )
@@ -99,9 +99,10 @@ def clean_geolocation(raw: DataFrame, order_col: str = "line_no",
     """One row per padded postcode prefix: mean coordinates, first city and first state.
 
     "First" is the non-NULL value of the earliest deduplicated row by
-    ``order_col``, chosen per column. Rows with a NULL prefix are dropped. With
-    ``report=True`` the raw and deduplicated row counts are observed as the
-    result runs and returned alongside it.
+    ``order_col``, chosen per column. Rows with a NULL prefix are dropped, and
+    the result fails to run if a prefix would repeat. With ``report=True`` the
+    raw and deduplicated row counts are observed as the result runs and
+    returned alongside it.
     """
     raw_obs = Observation("geolocation_raw")
     distinct_obs = Observation("geolocation_distinct")
@@ -116,6 +117,7 @@ def clean_geolocation(raw: DataFrame, order_col: str = "line_no",
                 F.avg("geolocation_lng").alias("geolocation_lng"),
                 F.min_by(city, F.when(city.isNotNull(), F.col("_order"))).alias("geolocation_city"),
                 F.min_by(state, F.when(state.isNotNull(), F.col("_order"))).alias("geolocation_state")))
+    out = fail_on_repeated(out, ["geolocation_zip_code_prefix"], "geolocation")
     if report:
         return out, GeolocationReport(raw_obs, distinct_obs)
     return out
@@ -212,16 +214,33 @@ def fill_category(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw_products: DataFrame, translation: DataFrame) -> DataFrame:
+def assert_lookup_keeps_rows(filled_products: DataFrame, lookup: DataFrame) -> None:
+    """Raise if joining ``lookup`` on the category name would add product rows.
+
+    Only names repeated in the lookup can add rows; they are found on the small
+    lookup table first, and products are scanned only when some name repeats.
+    """
+    name = "product_category_name"
+    repeated = lookup.groupBy(name).count().where(F.col("count") > 1).select(name)
+    if not repeated.limit(1).collect():
+        return
+    used = filled_products.join(repeated, name, "left_semi").select(name).distinct().limit(10).collect()
+    if used:
+        raise ValueError("translation lookup changes product rows; repeated names used by products: "
+                         f"{sorted(r[0] for r in used)}")
+
+
+def clean_products(raw_products: DataFrame, translation: DataFrame, check: bool = True) -> DataFrame:
     """Products with the filled category and its English name from the cleaned translation.
 
     The lookup is a left join on the exact category name; the translation
     table is a vocabulary of category names and is broadcast once its size is
-    checked.
-    Whether the lookup keeps the product count is checked by
-    ``vitrine.operators.quality.translation_join_check``.
+    checked. With ``check`` the job fails when the lookup would change the
+    number of product rows (see ``assert_lookup_keeps_rows``).
     """
     lookup = translation.select("product_category_name", "product_category_name_english")
+    if check:
+        assert_lookup_keeps_rows(fill_category(raw_products), lookup)
     return (fill_category(raw_products)
             .join(bounded_broadcast(lookup), "product_category_name", "left")
             .select("product_id", "product_category_name", *PRODUCT_NUMERIC,

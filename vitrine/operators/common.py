@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order statuses that never count as sales.
@@ -72,3 +72,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     hot_part = facts.where(is_hot).join(hot_lookup, key, how)
     cold_part = facts.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def fail_on_repeated(df: DataFrame, keys: list[str], what: str) -> DataFrame:
+    """``df`` unchanged, except that running it raises if a value of ``keys`` occurs twice.
+
+    The check counts rows per key with a window; on data already partitioned
+    by ``keys`` (such as the output of a grouping on them) it adds no shuffle.
+    It sits in a filter so that the optimizer cannot prune it away.
+    """
+    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    guard = F.when(F.col("_key_rows") > 1,
+                   F.raise_error(F.concat(F.lit(f"{what}: repeated key "), key_text)))
+    return counted.where(F.coalesce(guard.cast("boolean"), F.lit(True))).drop("_key_rows")
