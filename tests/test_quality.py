@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, quality
 from vitrine.operators.star import dim_customer, fact_order_items

@@ -14,6 +14,12 @@
 * ``current_order_sales`` reads the latest state of every order back as the
   order-grain sales that the batch KPIs take, so the streaming KPIs are the
   batch KPIs over the state: a late item or order updates its own quarter.
+
+The per-order state grows with the number of orders. On a cluster, run these
+queries with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+executors' local disks instead of their heaps; the state partition count is
+fixed by ``spark.sql.shuffle.partitions`` at the first run of a checkpoint.
 """
 
 from __future__ import annotations
