@@ -99,17 +99,30 @@ def order_state(events: DataFrame) -> DataFrame:
 
 
 def stream_order_state(spark: SparkSession, orders: DataFrame, items: DataFrame, payments: DataFrame,
-                       state_dir: str, checkpoint: str) -> StreamingQuery:
-    """Keep per-order state from three raw streams, writing changed orders per micro-batch."""
+                       state_dir: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep per-order state from three raw streams, writing changed orders per micro-batch.
+
+    ``state_partitions`` sets the number of state partitions when a checkpoint
+    is first started (later restarts keep the checkpoint's number); by default
+    the session's shuffle partition count is used.
+    """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         (changed.withColumn(STATE_PARTITION, F.lit(batch_id))
          .write.mode("overwrite").parquet(os.path.join(state_dir, f"{STATE_PARTITION}={batch_id}")))
 
     state = order_state(order_events(orders, items, payments))
-    return (state.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    if not state_partitions:
+        return writer.start()
+    # The query copies the session's settings when it starts.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_order_sales(spark: SparkSession, state_dir: str) -> DataFrame:
