@@ -36,6 +36,9 @@ def test_order_state_stream_matches_batch_kpis(spark, odd, scratch):
         so.stream_clean_table(spark, "customers", sources["customers"], schemas["customers"],
                               os.path.join(scratch, "customers"),
                               os.path.join(scratch, "ckpt", "customers")).awaitTermination()
+        if i == 1:
+            # Compacting mid-way must not change what readers see afterwards.
+            assert so.compact_order_state(spark, state) is not None
     shop = Shop(spark, odd)
     batch_tv = kpis.kpi_transaction_value_qoq(shop.order_sales).collect()
     assert so.transaction_value_from_state(spark, state).collect() == batch_tv

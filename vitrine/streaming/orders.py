@@ -125,18 +125,79 @@ def stream_order_state(spark: SparkSession, orders: DataFrame, items: DataFrame,
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+_STATE_COLUMNS = ["has_order", "customer_id", "order_status", "order_purchase_timestamp", "item_value",
+                  "items", "first_payments"]
+SNAPSHOT_PARTITION = "snapshot"
+
+
+def _numbered_folders(spark: SparkSession, folder: str, prefix: str, complete_only: bool) -> list[int]:
+    """Numbers N of the sub-folders '<prefix>=N' of ``folder`` (with a success marker if asked)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith(prefix + "="):
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def snapshots_dir(state_dir: str) -> str:
+    """Folder of the compacted snapshots of ``state_dir``."""
+    return state_dir.rstrip("/") + "_snapshots"
+
+
+def latest_order_state(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """The latest state row of every order, as of batch ``upto`` (default: the latest batch).
+
+    Reads the newest complete snapshot (at or before ``upto``) and only the
+    batches after it; the batch id is the partition column, so older batch
+    folders are pruned, not scanned.
+    """
+    snapshots = [n for n in _numbered_folders(spark, snapshots_dir(state_dir), SNAPSHOT_PARTITION, True)
+                 if upto is None or n <= upto]
+    changes = spark.read.parquet(state_dir)
+    if upto is not None:
+        changes = changes.where(F.col(STATE_PARTITION) <= upto)
+    if snapshots:
+        last = snapshots[-1]
+        base = (spark.read.parquet(os.path.join(snapshots_dir(state_dir), f"{SNAPSHOT_PARTITION}={last}"))
+                .withColumn(STATE_PARTITION, F.lit(last)))
+        changes = changes.where(F.col(STATE_PARTITION) > last).unionByName(base)
+    return (changes.groupBy("order_id")
+            .agg(F.max_by(F.struct(*_STATE_COLUMNS), F.col(STATE_PARTITION)).alias("s"))
+            .select("order_id", "s.*"))
+
+
+def compact_order_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Write the complete state as of the latest batch as a new snapshot; returns its batch id.
+
+    Readers then read that snapshot and only later batches. Earlier batch
+    folders and snapshots are left in place; a stopped compaction leaves no
+    success marker and is ignored by readers.
+    """
+    batches = _numbered_folders(spark, state_dir, STATE_PARTITION, False)
+    if not batches:
+        return None
+    last = batches[-1]
+    target = os.path.join(snapshots_dir(state_dir), f"{SNAPSHOT_PARTITION}={last}")
+    latest_order_state(spark, state_dir, upto=last).write.mode("overwrite").parquet(target)
+    return last
+
+
 def current_order_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest state of every order that has its order row and items, as order-grain sales.
 
     Columns match ``vitrine.operators.star.order_sales``: an order's value is
     its item value times the number of its payments numbered 1 (at least 1).
     """
-    snapshots = spark.read.parquet(state_dir)
-    cols = ["has_order", "customer_id", "order_status", "order_purchase_timestamp", "item_value",
-            "items", "first_payments"]
-    latest = (snapshots.groupBy("order_id")
-              .agg(F.max_by(F.struct(*cols), F.col(STATE_PARTITION)).alias("s"))
-              .select("order_id", "s.*"))
+    latest = latest_order_state(spark, state_dir)
     copies = F.greatest(F.col("first_payments"), F.lit(1)).cast("long")
     return (latest.where((F.col("has_order") == 1) & (F.col("items") > 0))
             .select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
