@@ -34,15 +34,6 @@ class Calendar:
         """True when the date ``day`` lies in the calendar."""
         return day.between(F.lit(self.start), F.lit(self.end))
 
-    @property
-    def days(self) -> int:
-        return (self.end - self.start).days + 1
-
-    @property
-    def quarters(self) -> int:
-        return ((self.end.year * 4 + (self.end.month - 1) // 3)
-                - (self.start.year * 4 + (self.start.month - 1) // 3) + 1)
-
 
 DEFAULT_CALENDAR = Calendar()
 

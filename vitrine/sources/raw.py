@@ -1,4 +1,4 @@
-"""Read the raw export tables and the stored cleaned tables.
+"""Read the raw export tables.
 
 Raw tables are Parquet files named ``<table>.parquet`` in one folder. Reading is
 lazy: each job selects only the columns it needs, so the Parquet scan prunes the
@@ -35,13 +35,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
-
-def read_stored(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A cleaned table stored by the load job, by path folder or by catalog namespace.
-
-    ``location`` is a folder path (tables stored as ``<location>/<name>``) or,
-    when it has the form ``catalog:<namespace>``, a catalog namespace.
-    """
-    if location.startswith("catalog:"):
-        return spark.table(f"{location.split(':', 1)[1]}.{name}")
-    return spark.read.parquet(os.path.join(location, name))
