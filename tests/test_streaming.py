@@ -36,6 +36,11 @@ def test_order_state_stream_matches_batch_kpis(spark, odd, scratch):
         so.stream_clean_table(spark, "customers", sources["customers"], schemas["customers"],
                               os.path.join(scratch, "customers"),
                               os.path.join(scratch, "ckpt", "customers")).awaitTermination()
+        so.stream_person_orders(spark, state, os.path.join(scratch, "customers"),
+                                os.path.join(scratch, "person_orders"),
+                                os.path.join(scratch, "ckpt", "person_orders"), state_partitions=4).awaitTermination()
+        so.stream_first_orders(spark, os.path.join(scratch, "person_orders"), os.path.join(scratch, "firsts"),
+                               os.path.join(scratch, "ckpt", "firsts"), state_partitions=4).awaitTermination()
         if i == 1:
             # Compacting mid-way must not change what readers see afterwards.
             assert so.compact_order_state(spark, state) is not None
@@ -44,6 +49,7 @@ def test_order_state_stream_matches_batch_kpis(spark, odd, scratch):
     assert so.transaction_value_from_state(spark, state).collect() == batch_tv
     batch_acq = kpis.kpi_customer_acquisition_qoq(shop.order_sales, shop.dim_customer).collect()
     assert so.acquisition_from_state(spark, state, os.path.join(scratch, "customers")).collect() == batch_acq
+    assert so.acquisition_from_first_orders(spark, os.path.join(scratch, "firsts")).collect() == batch_acq
 
 
 def test_clean_orders_sink_is_exactly_once(spark, small, scratch):

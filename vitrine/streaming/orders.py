@@ -14,6 +14,10 @@
 * ``current_order_sales`` reads the latest state of every order back as the
   order-grain sales that the batch KPIs take, so the streaming KPIs are the
   batch KPIs over the state: a late item or order updates its own quarter.
+* ``stream_person_orders`` and ``stream_first_orders`` carry on from the order
+  state to per-person state: valid orders are matched with their person as
+  both arrive (a stream-stream join), and each person's earliest purchase is
+  kept as state, so a late, earlier order moves the person to its quarter.
 
 The per-order state grows with the number of orders. On a cluster, run these
 queries with the RocksDB state store provider
@@ -32,7 +36,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import cleaning, kpis
+from vitrine.operators.common import is_valid_order
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar, dim_customer
+from vitrine.schemas import CLEANED_SCHEMAS
 
 STATE_PARTITION = "batch_id"
 
@@ -114,15 +120,7 @@ def stream_order_state(spark: SparkSession, orders: DataFrame, items: DataFrame,
     state = order_state(order_events(orders, items, payments))
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if not state_partitions:
-        return writer.start()
-    # The query copies the session's settings when it starts.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return _with_partitions(spark, writer, state_partitions)
 
 
 _STATE_COLUMNS = ["has_order", "customer_id", "order_status", "order_purchase_timestamp", "item_value",
@@ -220,3 +218,82 @@ def acquisition_from_state(spark: SparkSession, state_dir: str, customers_table:
     """
     customers = dim_customer(spark.read.parquet(customers_table))
     return kpis.kpi_customer_acquisition_qoq(current_order_sales(spark, state_dir), customers, calendar)
+
+
+def _with_partitions(spark: SparkSession, writer, state_partitions: int | None, path: str | None = None):
+    """Start ``writer``, with ``state_partitions`` as the state partition count of a new checkpoint.
+
+    A query copies the session's settings when it starts, so the setting is
+    changed only around the start.
+    """
+    if not state_partitions:
+        return writer.start(path) if path else writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+_ORDER_STATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("has_order", T.IntegerType()),
+    T.StructField("customer_id", T.StringType()), T.StructField("order_status", T.StringType()),
+    T.StructField("order_purchase_timestamp", T.TimestampNTZType()),
+    T.StructField("item_value", T.DecimalType(21, 2)), T.StructField("items", T.LongType()),
+    T.StructField("first_payments", T.LongType()), T.StructField(STATE_PARTITION, T.IntegerType()),
+])
+_PERSON_ORDER_SCHEMA = ("customer_id string, order_id string, order_purchase_timestamp timestamp_ntz, "
+                        "customer_unique_id string")
+
+
+def stream_person_orders(spark: SparkSession, state_dir: str, customers_table: str, out_dir: str,
+                         checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Match valid orders (from the order-state changes) with their person as both arrive.
+
+    A stream-stream inner join on customer_id: each side keeps its rows in
+    state until its partner arrives, however late. Appends (customer_id,
+    order_id, purchase time, person) to ``out_dir`` through the file sink.
+    """
+    valid = (F.col("has_order") == 1) & (F.col("items") > 0) & is_valid_order()
+    orders = (spark.readStream.schema(_ORDER_STATE_SCHEMA).parquet(state_dir).where(valid)
+              .select("customer_id", "order_id", "order_purchase_timestamp"))
+    customers = (spark.readStream.schema(CLEANED_SCHEMAS["customers"]).parquet(customers_table)
+                 .select("customer_id", "customer_unique_id"))
+    writer = (orders.join(customers, "customer_id").writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    return _with_partitions(spark, writer, state_partitions, out_dir)
+
+
+def stream_first_orders(spark: SparkSession, person_orders_dir: str, first_dir: str, checkpoint: str,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Keep each person's earliest valid purchase as state; write changed persons per micro-batch.
+
+    A late, earlier order lowers the person's first purchase and so moves the
+    person to an earlier quarter.
+    """
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn(STATE_PARTITION, F.lit(batch_id))
+         .write.mode("overwrite").parquet(os.path.join(first_dir, f"{STATE_PARTITION}={batch_id}")))
+
+    firsts = (spark.readStream.schema(_PERSON_ORDER_SCHEMA).parquet(person_orders_dir)
+              .groupBy("customer_unique_id")
+              .agg(F.min("order_purchase_timestamp").alias("first_purchase")))
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return _with_partitions(spark, writer, state_partitions)
+
+
+def acquisition_from_first_orders(spark: SparkSession, first_dir: str,
+                                  calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """New customers per quarter from the per-person first-purchase state.
+
+    A person's first purchase only ever moves earlier, so the smallest value
+    written for the person is the current one.
+    """
+    first = (spark.read.parquet(first_dir).groupBy("customer_unique_id")
+             .agg(F.min("first_purchase").alias("first_purchase"))
+             .select("customer_unique_id", F.to_date("first_purchase").alias("first_order_date")))
+    return kpis.new_customers_growth(kpis.quarterly_new_customers(first, calendar))
