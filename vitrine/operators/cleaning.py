@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.common import bounded_broadcast, fail_on_repeated
+from vitrine.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast, fail_on_repeated
 from vitrine.functions.expressions import (
     elapsed_days, parse_timestamp, round_money, zero_pad,
 )
@@ -214,20 +214,23 @@ def fill_category(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def assert_lookup_keeps_rows(filled_products: DataFrame, lookup: DataFrame) -> None:
-    """Raise if joining ``lookup`` on the category name would add product rows.
+def check_lookup(filled_products: DataFrame, lookup: DataFrame) -> int:
+    """Raise if joining ``lookup`` on the category name would add product rows; return its row count.
 
-    Only names repeated in the lookup can add rows; they are found on the small
-    lookup table first, and products are scanned only when some name repeats.
+    One aggregation over the small lookup gives its row count and whether any
+    name repeats; products are scanned only when some name repeats, since only
+    those names can add rows.
     """
     name = "product_category_name"
-    repeated = lookup.groupBy(name).count().where(F.col("count") > 1).select(name)
-    if not repeated.limit(1).collect():
-        return
-    used = filled_products.join(repeated, name, "left_semi").select(name).distinct().limit(10).collect()
-    if used:
-        raise ValueError("translation lookup changes product rows; repeated names used by products: "
-                         f"{sorted(r[0] for r in used)}")
+    per_name = lookup.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    stats = per_name.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("repeated")).first()
+    if stats["repeated"]:
+        repeated = per_name.where(F.col("n") > 1).select(name)
+        used = filled_products.join(repeated, name, "left_semi").select(name).distinct().limit(10).collect()
+        if used:
+            raise ValueError("translation lookup changes product rows; repeated names used by products: "
+                             f"{sorted(r[0] for r in used)}")
+    return stats["rows"] or 0
 
 
 def clean_products(raw_products: DataFrame, translation: DataFrame, check: bool = True) -> DataFrame:
@@ -236,12 +239,15 @@ def clean_products(raw_products: DataFrame, translation: DataFrame, check: bool
     The lookup is a left join on the exact category name; the translation
     table is a vocabulary of category names and is broadcast once its size is
     checked. With ``check`` the job fails when the lookup would change the
-    number of product rows (see ``assert_lookup_keeps_rows``).
+    number of product rows (see ``check_lookup``).
     """
     lookup = translation.select("product_category_name", "product_category_name_english")
     if check:
-        assert_lookup_keeps_rows(fill_category(raw_products), lookup)
+        rows = check_lookup(fill_category(raw_products), lookup)
+        side = F.broadcast(lookup) if rows <= BROADCAST_ROW_LIMIT else lookup
+    else:
+        side = bounded_broadcast(lookup)
     return (fill_category(raw_products)
-            .join(bounded_broadcast(lookup), "product_category_name", "left")
+            .join(side, "product_category_name", "left")
             .select("product_id", "product_category_name", *PRODUCT_NUMERIC,
                     "product_category_name_english"))
