@@ -41,15 +41,15 @@ def cleaned_tables(shop: Shop, report: bool = True) -> dict[str, DataFrame]:
     """The nine cleaned tables under their stored names, conformed to their declared schemas.
 
     Fails before anything is written when a declared column is missing or the
-    category lookup would add product rows. With ``report`` it prints the
-    duplicate counts, value counts and missing translations of the input.
+    category lookup would add product rows (checked while cleaning products).
+    With ``report`` it prints the duplicate counts, value counts and missing
+    translations of the input.
     """
     if report:
         raw = {name: shop.raw(name) for name in RAW_TABLES}
         _print_table("duplicate rows per raw table:", quality.duplicate_count_report(raw))
         _print_table("missing translations:", quality.missing_translation_keys(
             shop.raw("products"), shop.raw("category_translation")))
-    quality.assert_row_preserving(shop.category_name_translation, shop.raw("products"))
     out = {}
     for name in STORED_TABLES:
         df = shop.cleaned(name)
@@ -92,7 +92,8 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     quality.assert_unique(stored["geolocation"], ["geolocation_zip_code_prefix"], "geolocation")
     if report:
         counts = geo_report.counts()
-        print(f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows removed")
+        print(f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows "
+              f"removed, {stored['geolocation'].count()} prefixes")
     return _counts(stored)
 
 
