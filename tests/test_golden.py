@@ -121,3 +121,22 @@ def test_measures_reconcile(shop):
     assert last == {r.year_quarter: r.total_revenue for r in cards}
     clv = measures.lifetime_value(shop.order_sales, shop.dim_customer)
     assert measures.repeat_customer_rate(clv).first().repeat_customer_rate_pct == D("40.00")
+
+
+def test_sales_measures_at_any_grain(shop):
+    from pyspark.sql import functions as F
+    items = measures.star_items(shop.item_sales, shop.dim_customer)
+    star = measures.star_orders(shop.order_sales, shop.dim_customer)
+    by_quarter = {r.year_quarter: (r.total_revenue, r.total_orders, r.aov, r.customers)
+                  for r in measures.sales_measures(items, ["year_quarter"]).collect()}
+    cards = {r.year_quarter: (r.total_revenue, r.total_orders, r.aov, r.customers)
+             for r in measures.kpi_cards(star).collect()}
+    assert by_quarter == cards
+    total = measures.sales_measures(items, [], F.col("freight_value")).first()
+    totals = measures.dashboard_totals(star).first()
+    assert (total.total_revenue, total.total_orders, total.aov, total.customers) == \
+        (totals.total_revenue, totals.total_orders, totals.aov, totals.customers)
+    # Freight of the star's items: o1 10 + 5, o2 10, o3 0.29, o4 5, o5 10, o6 20, o10 5.
+    assert total.total_cost == D("65.29")
+    assert total.gross_profit == D("475.00")
+    assert total.gross_profit_margin_pct == D("87.92")

@@ -361,3 +361,27 @@ def freight_share_by_state(star_item_rows: DataFrame) -> DataFrame:
     return (agg.withColumn("freight_share_pct",
                            pct_of("total_freight", "total_value", 2, 2))
             .orderBy("customer_state", "year_quarter"))
+
+
+def sales_measures(star_item_rows: DataFrame, by: list[str] | tuple = (), cost: Column | None = None) -> DataFrame:
+    """Revenue, orders, AOV and customers at any grain; with ``cost``, gross profit and margin too.
+
+    ``by`` is any list of item-star columns (such as ``["customer_state"]``,
+    ``["year_quarter", "seller_id"]``); an empty list gives the grand total.
+    AOV and margin are recomputed at the chosen grain, never averaged.
+    ``cost`` is a decimal expression of one item's cost.
+    """
+    weight = F.col("copies")
+    aggs = [F.sum(F.col("total_item_value") * weight).cast("decimal(21,2)").alias("total_revenue"),
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct("customer_unique_id").alias("customers")]
+    if cost is not None:
+        aggs.append(F.sum(cost * weight).cast("decimal(21,2)").alias("total_cost"))
+    grouped = star_item_rows.groupBy(*by).agg(*aggs) if by else star_item_rows.agg(*aggs)
+    out = grouped.withColumn("aov", _aov())
+    columns = [*by, "total_revenue", "total_orders", "aov", "customers"]
+    if cost is not None:
+        out = (out.withColumn("gross_profit", (F.col("total_revenue") - F.col("total_cost")).cast("decimal(22,2)"))
+               .withColumn("gross_profit_margin_pct", pct_of("gross_profit", "total_revenue", 2, 2)))
+        columns += ["total_cost", "gross_profit", "gross_profit_margin_pct"]
+    return out.select(*columns)
