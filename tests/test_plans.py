@@ -57,3 +57,19 @@ def test_bucketed_tables_join_without_shuffle(spark, small):
     assert "Exchange hashpartitioning" not in plan
     assert kpis.kpi_transaction_value_qoq(shop.order_sales).collect() == \
         queries.kpi_transaction_value_qoq(spark, small).collect()
+
+
+SINGLE_PARTITION_USERS = ["kpi_transaction_value_qoq", "kpi_customer_acquisition_qoq",
+                          "kpi_customer_retention_qoq", "kpi_cards", "revenue_by_month",
+                          "revenue_by_state", "gross_profit_by_quarter", "dashboard_totals", "avg_clv"]
+
+
+@pytest.mark.parametrize("name", SINGLE_PARTITION_USERS)
+def test_single_partition_only_above_aggregation(spark, small, name):
+    """An un-partitioned window or total only ever receives already aggregated rows."""
+    lines = plan_text(getattr(queries, name)(spark, small)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        below = next(text for text in lines[i + 1:] if "Aggregate" in text or "Scan" in text)
+        assert "Aggregate" in below, f"{name}: single-partition exchange over unaggregated rows"
