@@ -113,3 +113,22 @@ def test_dashboard_refresh_stores_the_query_results(spark, small, scratch):
         fresh = getattr(queries, name)(spark, small)
         assert stored.count() == fresh.count() == counts[name], name
         assert stored.exceptAll(fresh).count() == 0, name
+
+
+def test_members_of_several_archives_form_one_table(spark, scratch):
+    # Made-up rows for the test.
+    for i, rows in enumerate(["a,b\n1,x\n2,y\n", "a,b\n3,\n"]):
+        with zipfile.ZipFile(os.path.join(scratch, f"part{i}.zip"), "w") as zf:
+            zf.writestr("t.csv", rows)
+    tables = files.read_archive(spark, os.path.join(scratch, "*.zip"))
+    got = sorted(tuple(r) for r in tables["t.csv"].collect())
+    assert got == [("1", "x"), ("2", "y"), ("3", None)]
+
+
+def test_revenue_by_state_top_n_keeps_ties(spark, small):
+    from vitrine.operators import measures
+    shop = Shop(spark, small)
+    star = measures.star_orders(shop.order_sales, shop.dim_customer)
+    full = measures.revenue_by_state(star).collect()
+    top = measures.revenue_by_state(star, top=3).collect()
+    assert [r.customer_state for r in top] == [r.customer_state for r in full if r.revenue_rank <= 3]
