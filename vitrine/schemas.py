@@ -38,6 +38,39 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+_BIG = T.LongType()
+
+# Raw export tables as delivered: timestamps and postcodes as text, money as double.
+RAW_SCHEMAS: dict[str, T.StructType] = {
+    "shop_orders": _struct(
+        ("order_id", _S), ("customer_id", _S), ("order_status", _S), ("order_purchase_timestamp", _S),
+        ("order_approved_at", _S), ("order_delivered_carrier_date", _S),
+        ("order_delivered_customer_date", _S), ("order_estimated_delivery_date", _S)),
+    "customers": _struct(
+        ("customer_id", _S), ("customer_unique_id", _S), ("customer_zip_code_prefix", _S),
+        ("customer_city", _S), ("customer_state", _S)),
+    "order_items": _struct(
+        ("order_id", _S), ("order_item_id", _I), ("product_id", _S), ("seller_id", _S),
+        ("shipping_limit_date", _S), ("price", _D), ("freight_value", _D)),
+    "order_payments": _struct(
+        ("order_id", _S), ("payment_sequential", _I), ("payment_type", _S),
+        ("payment_installments", _I), ("payment_value", _D)),
+    "order_reviews": _struct(
+        ("review_id", _S), ("order_id", _S), ("review_score", _I), ("review_comment_title", _S),
+        ("review_comment_message", _S), ("review_creation_date", _S), ("review_answer_timestamp", _S)),
+    "products": _struct(
+        ("product_id", _S), ("product_category_name", _S), ("product_name_lenght", _D),
+        ("product_description_lenght", _D), ("product_photos_qty", _D), ("product_weight_g", _D),
+        ("product_length_cm", _D), ("product_height_cm", _D), ("product_width_cm", _D)),
+    "category_translation": _struct(
+        ("product_category_name", _S), ("product_category_name_english", _S)),
+    "sellers": _struct(
+        ("seller_id", _S), ("seller_zip_code_prefix", _S), ("seller_city", _S), ("seller_state", _S)),
+    "geolocation": _struct(
+        ("geolocation_zip_code_prefix", _S), ("geolocation_lat", _D), ("geolocation_lng", _D),
+        ("geolocation_city", _S), ("geolocation_state", _S), ("line_no", _BIG)),
+}
+
 CLEANED_SCHEMAS: dict[str, T.StructType] = {
     "customers": _struct(
         ("customer_id", _S), ("customer_unique_id", _S), ("customer_zip_code_prefix", _S),

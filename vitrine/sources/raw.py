@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.schemas import RAW_TABLES
+from vitrine.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,8 +19,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export table as a lazy DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    """One raw export table as a lazy DataFrame.
+
+    Known tables are read with their declared raw schema, which skips reading
+    file footers to infer it; a file whose columns have other types fails to
+    read rather than being silently reinterpreted.
+    """
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
