@@ -73,3 +73,10 @@ def test_single_partition_only_above_aggregation(spark, small, name):
             continue
         below = next(text for text in lines[i + 1:] if "Aggregate" in text or "Scan" in text)
         assert "Aggregate" in below, f"{name}: single-partition exchange over unaggregated rows"
+
+
+def test_geolocation_guard_adds_no_shuffle(spark, small):
+    plan = plan_text(queries.clean_geolocation(spark, small))
+    # One exchange for the exact-duplicate collapse, one for the per-prefix collapse.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Window" in plan
