@@ -164,11 +164,12 @@ def revenue_by_state(star: DataFrame, top: int | None = None) -> DataFrame:
 
 def quarterly_kpis(order_sales: DataFrame, dim_cust: DataFrame,
                    calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, DataFrame]:
-    """The four KPI views and the lifetime value trend, sharing one pass over the sales.
+    """The four KPI views, the lifetime value trend and the order-grain star, sharing one pass.
 
     The valid order-grain sales and their join to persons are checkpointed
     once (in the shared checkpoint folder); every KPI then reads those instead
-    of repeating the item aggregation and the joins.
+    of repeating the item aggregation and the joins. The returned ``star``
+    (persons' valid orders inside the calendar) feeds the dashboard measures.
     """
     sales = kpis.valid_sales(order_sales).checkpoint(eager=True)
     people = with_person(sales, dim_cust, "customer_state").checkpoint(eager=True)
