@@ -13,7 +13,9 @@ from vitrine.llm import stages
 from vitrine.sources.storage import new_run_dir
 
 STAGES = [
+    ("languages", stages.keep_known_languages),
     ("near_duplicates", stages.drop_near_duplicates),
+    ("repeated_passages", stages.cut_repeated_passages),
     ("source_mix", stages.mix_sources),
     ("packing", stages.pack_sequences),
 ]

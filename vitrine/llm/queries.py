@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.fingerprints import fingerprint_edits
 from vitrine.llm.huffman import read_tokens, write_tokens
+from vitrine.llm.language import identify_languages, page_documents
 from vitrine.llm.mixing import mix_counts
 from vitrine.llm.packing import pack_documents
+from vitrine.llm.quality import judge_quality
+from vitrine.llm.repeats import remove_repeats
 from vitrine.llm.sharding import shard_documents
 from vitrine.llm.shared import documents
 from vitrine.llm.simhash import near_duplicates
 from vitrine.llm.tokens import word_bpe_path
+from vitrine.llm.toxicity import score_toxicity
 from vitrine.sources.storage import new_run_dir
 
 
@@ -45,3 +50,43 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from every document."""
     return mix_counts(documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from its text, its declared language and its source's habits."""
+    found = identify_languages(documents(spark, folder), declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", "language", "probability", "kept")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every raw page, from its text, markup, address suffix and host."""
+    pages = page_documents(spark.read.parquet(f"{folder}/pages.parquet"))
+    found = identify_languages(pages, declared=F.col("declared"), host=F.col("host"))
+    return found.select(F.col("doc_id").alias("page_id"), "language", "probability", "kept")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = score_toxicity(documents(spark, folder), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base checks and the rules' common verdict for every document."""
+    return judge_quality(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of all documents, before and after an edit of their second half."""
+    return fingerprint_edits(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again anywhere."""
+    cut = remove_repeats(documents(spark, folder))
+    return cut.select("document.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
