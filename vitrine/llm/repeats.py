@@ -21,8 +21,10 @@ the others follow them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -263,44 +265,45 @@ def repeated_windows(group: list[tuple[int, bytes, int, int]], length: int) -> I
 
     An entry is (prefix shared with the one before, text, windows, bytes before the anchor).
     The text has what follows the anchor up to the end of the last window, then what is before
-    it, backwards. A window that starts x bytes before the anchor repeats if another entry
-    agrees in x bytes before it and in ``length`` - x from it on.
+    it, backwards. Neighbours that agree to their ends are copies, whose windows all repeat.
+    Two different texts share the windows that lie within what they have in common around the
+    anchor. Among more texts, windows are counted, so that the work grows with their number
+    and not with that of their pairs.
     """
-    right = [len(text) - before for _, text, _, before in group]
-    # Entries that have all text from the anchor on in common lie together, ordered by the text
-    # before it: the nearest of them on either side agrees furthest.
-    alike = [False, *(group[k][0] >= right[k] == right[k - 1] for k in range(1, len(group))), False]
-    first_alike, last_alike = list(range(len(group))), list(range(len(group)))
-    for k in range(1, len(group)):
-        if alike[k]:
-            first_alike[k] = first_alike[k - 1]
-    for k in range(len(group) - 2, -1, -1):
-        if alike[k + 1]:
-            last_alike[k] = last_alike[k + 1]
-    for k, (_, text, windows, before) in enumerate(group):
-        low, high = before - windows + 1, before
-        found = set()
-        full = high + 1  # the smallest x from which all windows up to the first are found
-        for step, edge in ((-1, first_alike[k]), (1, last_alike[k])):
-            shared, other = len(text), k
-            while 0 <= other + step < len(group):
-                shared = min(shared, group[other if step < 0 else other + 1][0])
-                other += step
-                least = max(low, length - min(shared, right[k]))
-                if least > high or full <= least:
-                    break
-                if shared >= right[k] == right[other]:
-                    back = min(shared - right[k], before, group[other][3])
-                    shared, other = right[k], edge  # the others of its kind agree less
-                else:
-                    back = shared_prefix(text[right[k]:], group[other][1][right[other]:], 0)
-                first, last = max(low, length - min(shared, right[k], right[other])), min(back, high)
-                if first <= last:
-                    found.add((first, last))
-                    if last == high:
-                        full = min(full, first)
-        for first, last in found:
-            yield k, before - last, before - first
+    different: list[list[int]] = []
+    for k, (shared, text, windows, before) in enumerate(group):
+        if k and shared == len(text) == len(group[k - 1][1]) and (windows, before) == group[k - 1][2:]:
+            different[-1].append(k)
+        else:
+            different.append([k])
+    for same in different:
+        if len(same) > 1:
+            for k in same:
+                yield k, 0, group[k][2] - 1
+    if len(different) == 2:
+        (_, one, _, before), (shared, other, _, before_other) = (group[same[0]] for same in different)
+        right, right_other = len(one) - before, len(other) - before_other
+        after = min(shared, right, right_other)
+        back = shared_prefix(one[right:], other[right_other:], 0)
+        for same in different:
+            _, _, windows, before = group[same[0]]
+            # Windows that start x bytes before the anchor, x from `length - after` to `back`.
+            first, last = max(0, before - back), min(windows - 1, before - length + after)
+            if len(same) == 1 and first <= last:
+                yield same[0], first, last
+    elif len(different) > 2:
+        found: list[list[int]] = []
+        for same in different:
+            _, text, windows, before = group[same[0]]
+            right = len(text) - before
+            block = text[right:][::-1] + text[:right]
+            found.append([hash(block[k:k + length]) for k in range(windows)])
+        times = Counter(chain.from_iterable(found))
+        for same, own in zip(different, found):
+            if len(same) == 1:
+                for k, window in enumerate(own):
+                    if times[window] > 1:
+                        yield same[0], k, k
 
 
 def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
@@ -348,9 +351,15 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
         group, items, spans = [], [], []
 
         def judge() -> None:
+            last_k = until = -1
             for k, first, last in repeated_windows(group, length) if len(group) > 1 else ():
                 doc, check, spot = items[k]
-                spans.append((doc, check, (spot >> 17) + first << 32 | (spot >> 17) + last + length))
+                start = spot >> 17
+                if k == last_k and first == until + 1:
+                    spans[-1] = doc, check, spans[-1][2] + last - until
+                else:
+                    spans.append((doc, check, start + first << 32 | start + last + length))
+                last_k, until = k, last
 
         def out() -> pa.RecordBatch:
             columns = list(zip(*spans)) or [[]] * 3
