@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.shared import ROW_KEY, row_key
 
-PASSAGE = 8
+PASSAGE = 2
 SIZES = (3, 4, 5)        # of character n-grams, word ends included
 BUCKETS = 1 << 17        # of hashed n-grams
 LEAST_TEXTS = 10         # n-grams that fewer word and text pairs have aren't learnt
