@@ -47,16 +47,3 @@ def test_exact_quantiles_match_numpy(spark, values):
         arr = np.array(values) * scale
         for q in (0.25, 0.5, 0.75):
             assert got[(g, q)] == pytest.approx(float(np.quantile(arr, q)), rel=1e-12)
-
-
-def test_lookup_join_splits_hot_keys(spark):
-    from vitrine.operators.common import hot_keys, lookup_join
-    facts = spark.createDataFrame([("hot" if i % 2 else f"k{i % 200}", i) for i in range(4000)] + [(None, -1)],
-                                  "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(200)],
-                                   "k string, name string")
-    assert hot_keys(facts, "k", fraction=0.5) == ["hot"]
-    joined = lookup_join(facts, lookup, "k", max_broadcast_rows=0)
-    plain = facts.join(lookup, "k", "left")
-    assert joined.count() == plain.count() == 4001
-    assert joined.exceptAll(plain.select(*joined.columns)).count() == 0

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast, fail_on_repeated
+from vitrine.operators.common import fail_on_repeated
 from vitrine.functions.expressions import (
     elapsed_days, parse_timestamp, round_money, zero_pad,
 )
@@ -226,7 +226,7 @@ def check_lookup(filled_products: DataFrame, lookup: DataFrame) -> int:
     stats = per_name.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("repeated")).first()
     if stats["repeated"]:
         repeated = per_name.where(F.col("n") > 1).select(name)
-        used = filled_products.join(repeated, name, "left_semi").select(name).distinct().limit(10).collect()
+        used = filled_products.join(repeated, name, "left_semi").select(name).distinct().collect()
         if used:
             raise ValueError("translation lookup changes product rows; repeated names used by products: "
                              f"{sorted(r[0] for r in used)}")
@@ -237,17 +237,14 @@ def clean_products(raw_products: DataFrame, translation: DataFrame, check: bool
     """Products with the filled category and its English name from the cleaned translation.
 
     The lookup is a left join on the exact category name; the translation
-    table is a vocabulary of category names and is broadcast once its size is
-    checked. With ``check`` the job fails when the lookup would change the
+    table is a vocabulary of category names, which Spark broadcasts while it
+    is small and otherwise joins by shuffle, splitting hot categories. With ``check`` the job fails when the lookup would change the
     number of product rows (see ``check_lookup``).
     """
     lookup = translation.select("product_category_name", "product_category_name_english")
     if check:
-        rows = check_lookup(fill_category(raw_products), lookup)
-        side = F.broadcast(lookup) if rows <= BROADCAST_ROW_LIMIT else lookup
-    else:
-        side = bounded_broadcast(lookup)
+        check_lookup(fill_category(raw_products), lookup)
     return (fill_category(raw_products)
-            .join(side, "product_category_name", "left")
+            .join(lookup, "product_category_name", "left")
             .select("product_id", "product_category_name", *PRODUCT_NUMERIC,
                     "product_category_name_english"))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Order statuses that never count as sales.
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
-# Largest lookup table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def is_valid_order(status: Column | str = "order_status",
                    excluded=EXCLUDED_STATUSES) -> Column:
@@ -19,61 +16,6 @@ def is_valid_order(status: Column | str = "order_status",
     return c.isNotNull() & ~c.isin(*excluded)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded too.
-    Above the limit the join falls back to the shuffle join that Spark plans.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Share of sampled rows above which a join key is treated as hot.
-HOT_KEY_SHARE = 0.01
-HOT_KEY_SAMPLE = 0.01
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
-    """Values of ``key`` holding more than ``share`` of a sample of ``df``.
-
-    At most 1 / ``share`` values can qualify, so the list is bounded whatever
-    the data size; the sample keeps the cost to a fraction of one scan.
-    """
-    sample = df.select(key).sample(fraction=fraction, seed=seed).cache()
-    total = sample.count()
-    limit = int(1 / share) + 1
-    rows = (sample.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") > share * total)
-            .orderBy(F.desc("count")).limit(limit).collect())
-    sample.unpersist()
-    return [r[key] for r in rows]
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``facts`` to a lookup table unique on ``key``, safe against hot keys.
-
-    A small lookup is broadcast. A large one is joined by shuffle, except the
-    rows of hot keys (from a sample of ``facts``): those join a broadcast of
-    the matching lookup rows (at most one per hot key), so no single reducer
-    receives a hot key's share of the facts.
-    """
-    small = bounded_broadcast(lookup, max_broadcast_rows)
-    if small is not lookup:
-        return facts.join(small, key, how)
-    hot = hot_keys(facts, key)
-    if not hot:
-        return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_lookup = F.broadcast(lookup.where(is_hot))
-    hot_part = facts.where(is_hot).join(hot_lookup, key, how)
-    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
-
-
 def fail_on_repeated(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """``df`` unchanged, except that running it raises if a value of ``keys`` occurs twice.
 

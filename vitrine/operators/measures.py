@@ -18,7 +18,7 @@ from vitrine.functions.expressions import (
     day_of_week, padded_name, pct_change, pct_of, quarter_index, rounded_ratio, year_month,
     year_quarter,
 )
-from vitrine.operators.common import is_valid_order, lookup_join
+from vitrine.operators.common import is_valid_order
 from vitrine.operators import kpis
 from vitrine.operators.kpis import kpi_customer_lifetime_value
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar, with_calendar, with_person
@@ -230,7 +230,7 @@ def revenue_by_category_quarter(star_item_rows: DataFrame, dim_prod: DataFrame)
                          .agg(F.sum(F.col("total_item_value") * F.col("copies")).alias("_value"),
                               F.sum("copies").alias("_rows")))
     categories = dim_prod.select("product_id", "product_category_name_english")
-    with_cat = lookup_join(per_order_product, categories, "product_id")
+    with_cat = per_order_product.join(categories, "product_id", "left")
     return (with_cat.groupBy("year_quarter", "product_category_name_english")
             .agg(F.sum("_value").cast("decimal(21,2)").alias("total_revenue"),
                  F.sum("_rows").cast("long").alias("item_rows"),
@@ -340,7 +340,7 @@ def revenue_by_seller_state(star_item_rows: DataFrame, sellers: DataFrame) -> Da
                         .groupBy("year_quarter", "seller_id", "order_id")
                         .agg(F.sum(F.col("total_item_value") * F.col("copies")).alias("_value"),
                              F.sum("copies").alias("_rows"), F.max("is_late").alias("is_late")))
-    with_state = lookup_join(per_seller_order, sellers.select("seller_id", "seller_state"), "seller_id")
+    with_state = per_seller_order.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
     per_state_order = (with_state.groupBy("seller_state", "year_quarter", "order_id")
                        .agg(F.sum("_value").alias("_value"), F.sum("_rows").alias("_rows"),
                             F.max("is_late").alias("is_late")))

@@ -36,8 +36,8 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     NULLs are counted too.
     """
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.sum("_n").cast("long").alias("rows"),
-                      (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"))
+    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+                      F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
 def geolocation_comparable(raw_geo: DataFrame) -> DataFrame:
@@ -284,7 +284,7 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     matched = per_value.join(keys.withColumn("_found", F.lit(True)), "_k", "left")
     orphan = F.col("_found").isNull()
-    return matched.agg(F.sum("_n").cast("long").alias("child_rows"),
+    return matched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
                        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long")
                        .alias("orphan_rows"),
                        F.count_if(orphan & F.col("_k").isNotNull()).alias("orphan_keys"))

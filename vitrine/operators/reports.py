@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.expressions import micros_between, pct_of, rounded_ratio, year_quarter
-from vitrine.operators.common import is_valid_order, lookup_join
+from vitrine.operators.common import is_valid_order
 from vitrine.operators.ordered import previous_in_order
 from vitrine.operators.star import with_person
 
@@ -68,7 +68,7 @@ def customer_geo_enrichment(customers: DataFrame, geolocation: DataFrame) -> Dat
         F.col("geolocation_city").alias("geo_city"), F.col("geolocation_state").alias("geo_state"))
     cust = customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
                             "customer_state")
-    joined = lookup_join(cust, geo, "customer_zip_code_prefix")
+    joined = cust.join(geo, "customer_zip_code_prefix", "left")
     return joined.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
                          "customer_state", "geo_lat", "geo_lng", "geo_city", "geo_state",
                          (F.col("customer_state") == F.col("geo_state")).alias("state_matches"))
@@ -98,8 +98,8 @@ def seller_geo_enrichment(sellers: DataFrame, geolocation: DataFrame) -> DataFra
         F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
         F.col("geolocation_lat").alias("geo_lat"), F.col("geolocation_lng").alias("geo_lng"),
         F.col("geolocation_city").alias("geo_city"), F.col("geolocation_state").alias("geo_state"))
-    joined = lookup_join(sellers.select("seller_id", "seller_zip_code_prefix", "seller_state"), geo,
-                         "seller_zip_code_prefix")
+    joined = sellers.select("seller_id", "seller_zip_code_prefix", "seller_state").join(
+        geo, "seller_zip_code_prefix", "left")
     return joined.select("seller_id", "seller_zip_code_prefix", "seller_state", "geo_lat", "geo_lng",
                          "geo_city", "geo_state",
                          (F.col("seller_state") == F.col("geo_state")).alias("state_matches"))

@@ -30,10 +30,10 @@ def _counts(frames: dict[str, DataFrame], label: str = "table_name") -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def _print_table(title: str, df: DataFrame, limit: int = 100) -> None:
-    rows = df.limit(limit).collect()
+def _print_table(title: str, df: DataFrame) -> None:
+    """Print every row of a report, one partition at a time."""
     print(title)
-    for r in rows:
+    for r in df.toLocalIterator():
         print("  ", ", ".join(f"{k}={v}" for k, v in r.asDict().items()))
 
 

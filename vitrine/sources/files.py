@@ -79,8 +79,9 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["archive", "member", "header"])
 
 
-def _rows(member: str):
+def _rows(member: str, columns: list[str]):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
         for batch in batches:
             for content in batch["content"]:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -88,10 +89,12 @@ def _rows(member: str):
                         continue
                     with zf.open(member) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        next(reader, None)
+                        header = next(reader, [])
+                        # Archives may order a member's columns differently.
+                        places = [header.index(c) if c in header else None for c in columns]
                         rows = []
                         for fields in reader:
-                            rows.append([f if f != "" else None for f in fields])
+                            rows.append([fields[p] or None if p is not None and p < len(fields) else None for p in places])
                             if len(rows) >= ARCHIVE_BATCH_ROWS:
                                 yield pd.DataFrame({"member": member, "fields": rows})
                                 rows = []
@@ -116,13 +119,13 @@ def archive_members(spark: SparkSession, path: str) -> list[tuple[str, list[str]
 def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """One all-text DataFrame per '.csv' member of the zip archives at ``path``, by member name.
 
-    Columns come from the member's header; empty fields are NULL. Members
+    Columns are matched by the header of each archive's member; empty fields are NULL. Members
     whose names do not end in '.csv' (such as 'notes.txt' or 'x.CSV') are
     ignored.
     """
     tables = {}
     for member, header in archive_members(spark, path):
         files = spark.read.format("binaryFile").load(path).select("content")
-        parsed = files.mapInPandas(_rows(member), _ROW_SCHEMA)
+        parsed = files.mapInPandas(_rows(member, header), _ROW_SCHEMA)
         tables[member] = parsed.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(header)])
     return tables

@@ -21,12 +21,17 @@ def table_path(folder: str, name: str) -> str:
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw export table as a lazy DataFrame.
 
-    Known tables are read with their declared raw schema, which skips reading
-    file footers to infer it; a file whose columns have other types fails to
+    Known tables are read with their declared raw schema: a file without one of
+    its columns is refused here, and one whose columns have other types fails to
     read rather than being silently reinterpreted.
     """
-    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    found = spark.read.parquet(table_path(folder, name))
+    if name not in RAW_SCHEMAS:
+        return found
+    missing = sorted(set(RAW_SCHEMAS[name].names) - set(found.columns))
+    if missing:
+        raise ValueError(f"raw table {name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
