@@ -125,7 +125,7 @@ def test_measures_reconcile(shop):
 
 def test_sales_measures_at_any_grain(shop):
     from pyspark.sql import functions as F
-    items = measures.star_items(shop.item_sales, shop.dim_customer)
+    items = measures.star_items(shop.order_items, shop.orders, shop.order_payment, shop.dim_customer)
     star = measures.star_orders(shop.order_sales, shop.dim_customer)
     by_quarter = {r.year_quarter: (r.total_revenue, r.total_orders, r.aov, r.customers)
                   for r in measures.sales_measures(items, ["year_quarter"]).collect()}

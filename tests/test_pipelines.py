@@ -41,6 +41,15 @@ def test_views_register_twice(spark, small, scratch):
     assert spark.table("kpi_transaction_value_qoq").count() == once["kpi_transaction_value_qoq"]
 
 
+def test_views_outlive_another_load(spark, small, scratch):
+    target = os.path.join(scratch, "cleaned")
+    pipelines.load_cleaned_tables(spark, small, target, report=False)
+    pipelines.register_star_views(spark, target)
+    before = spark.table("kpi_transaction_value_qoq").collect()
+    pipelines.load_cleaned_tables(spark, small, target, report=False)
+    assert spark.table("kpi_transaction_value_qoq").collect() == before
+
+
 def _batches(spark, folder):
     raw = {t: read_raw(spark, folder, t) for t in RAW_TABLES}
     early = raw["shop_orders"].where(F.col("order_purchase_timestamp") < "2018-01-01 00:00:00")
@@ -66,7 +75,7 @@ def test_incremental_merge_equals_full_load(spark, odd, scratch):
     assert after == again
     shop = Shop(spark, odd)
     for name in STORED_TABLES:
-        merged = pipelines.read_current(spark, target, name)
+        merged = read_table(spark, target, name)
         full = shop.cleaned(name).distinct()
         assert merged.count() == full.count() == after[name], name
         assert merged.exceptAll(full.select(*merged.columns)).count() == 0, name

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vitrine.plans import queries
+from vitrine.plans.model import Shop
 
 SQL_ONLY = ["kpi_transaction_value_qoq", "kpi_customer_acquisition_qoq", "kpi_customer_retention_qoq",
             "kpi_customer_lifetime_value", "fact_order_items", "kpi_cards", "revenue_by_state",
@@ -75,8 +76,22 @@ def test_single_partition_only_above_aggregation(spark, small, name):
         assert "Aggregate" in below, f"{name}: single-partition exchange over unaggregated rows"
 
 
+def test_items_are_shuffled_by_order_only(spark, small):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        items = plan_text(queries.freight_share_by_state(spark, small))
+        top = plan_text(queries.top_products_by_revenue(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Orders and customers meet by customer_id, below the only join with the items.
+    assert items.count("Exchange hashpartitioning(customer_id") == 2
+    assert items.count("Exchange hashpartitioning(order_id") == 3
+    assert "BroadcastHashJoin" in top
+
+
 def test_geolocation_guard_adds_no_shuffle(spark, small):
-    plan = plan_text(queries.clean_geolocation(spark, small))
+    plan = plan_text(Shop(spark, small).geolocation)
     # One exchange for the exact-duplicate collapse, one for the per-prefix collapse.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Window" in plan

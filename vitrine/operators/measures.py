@@ -21,7 +21,9 @@ from vitrine.functions.expressions import (
 from vitrine.operators.common import is_valid_order
 from vitrine.operators import kpis
 from vitrine.operators.kpis import kpi_customer_lifetime_value
-from vitrine.operators.star import DEFAULT_CALENDAR, Calendar, with_calendar, with_person
+from vitrine.operators.star import (
+    DEFAULT_CALENDAR, ORDER_COLUMNS, Calendar, item_sales as sold_items, with_calendar, with_person,
+)
 
 
 def star_orders(order_sales: DataFrame, dim_cust: DataFrame,
@@ -31,11 +33,16 @@ def star_orders(order_sales: DataFrame, dim_cust: DataFrame,
     return with_calendar(with_person(valid, dim_cust, "customer_state"), calendar)
 
 
-def star_items(item_sales: DataFrame, dim_cust: DataFrame,
+def star_items(items: DataFrame, orders: DataFrame, payments: DataFrame, dim_cust: DataFrame,
                calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Item-grain star with ``copies`` (fact rows per item), same filters as ``star_orders``."""
-    valid = item_sales.where(is_valid_order())
-    return with_calendar(with_person(valid, dim_cust, "customer_state"), calendar)
+    """Item-grain star with ``copies`` (fact rows per item), same filters as ``star_orders``.
+
+    Customers join the orders, one row each, before the items come in. So items are
+    shuffled by order_id alone, and groupings that contain it need no further shuffle.
+    """
+    dated = with_calendar(with_person(orders.where(is_valid_order()), dim_cust, "customer_state"), calendar)
+    return sold_items(items, dated, payments, (*ORDER_COLUMNS, "customer_unique_id", "customer_state", "purchase_date",
+                                               "year", "quarter", "year_quarter"))
 
 
 def _order_measures() -> list[Column]:
@@ -166,13 +173,16 @@ def quarterly_kpis(order_sales: DataFrame, dim_cust: DataFrame,
                    calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, DataFrame]:
     """The four KPI views, the lifetime value trend and the order-grain star, sharing one pass.
 
-    The valid order-grain sales and their join to persons are checkpointed
-    once (in the shared checkpoint folder); every KPI then reads those instead
-    of repeating the item aggregation and the joins. The returned ``star``
+    The valid order-grain sales, with their person where there is a customer row, are
+    checkpointed once (in the shared checkpoint folder); every KPI then reads those
+    instead of repeating the item aggregation and the joins. The returned ``star``
     (persons' valid orders inside the calendar) feeds the dashboard measures.
     """
-    sales = kpis.valid_sales(order_sales).checkpoint(eager=True)
-    people = with_person(sales, dim_cust, "customer_state").checkpoint(eager=True)
+    person = dim_cust.select("customer_id", "customer_unique_id", "customer_state")
+    sales = kpis.valid_sales(order_sales).join(person, "customer_id", "left").select(
+        "order_status", "order_purchase_timestamp", "order_value", "customer_unique_id",
+        "customer_state").checkpoint(eager=True)
+    people = sales.where(F.col("customer_unique_id").isNotNull())
     clv = kpis.lifetime_value_of(people, ordered=False)
     return {
         "kpi_transaction_value_qoq": kpis.kpi_transaction_value_qoq(sales, calendar),
@@ -263,9 +273,12 @@ def top_products_by_revenue(item_sales: DataFrame, dim_prod: DataFrame, n: int =
                         .alias("total_revenue"),
                         F.sum("copies").cast("long").alias("item_rows")))
     top = per_product.orderBy(F.desc("total_revenue"), "product_id").limit(n)
-    # ``top`` holds at most n rows, so it is the broadcast side.
-    names = dim_prod.select("product_id", "product_category_name_english")
-    named = names.join(F.broadcast(top), "product_id", "right")
+    # ``top`` holds at most n rows, so it is broadcast to the products. Those without a product
+    # row find no name there and keep their own row.
+    name = "product_category_name_english"
+    found = dim_prod.select("product_id", name).join(F.broadcast(top), "product_id")
+    named = (top.withColumn(name, F.lit(None).cast("string")).unionByName(found)
+             .groupBy("product_id", "total_revenue", "item_rows").agg(F.max(name).alias(name)))
     rank = F.row_number().over(Window.orderBy(F.desc("total_revenue"), "product_id"))
     return (named.select(rank.cast("int").alias("product_rank"), "product_id",
                          "product_category_name_english", "total_revenue", "item_rows")

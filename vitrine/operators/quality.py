@@ -104,8 +104,13 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def numeric_values(tables: dict[str, DataFrame], columns=DESCRIBED_COLUMNS) -> DataFrame:
-    """Long form (table_name, column_name, value double) of the described columns, NULLs included."""
-    frames = []
+    """Long form (table_name, column_name, value double) of the described columns, NULLs included.
+
+    Every column also has one NULL of its own, so that it appears when its table is empty.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    frames = [spark.createDataFrame([(table, c, None) for table, cols in columns.items() for c in cols],
+                                    "table_name string, column_name string, value double")]
     for table, cols in columns.items():
         df = tables[table]
         stacked = F.explode(F.array(*[

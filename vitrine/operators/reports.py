@@ -82,7 +82,7 @@ def customer_order_gaps(order_sales: DataFrame, dim_cust: DataFrame) -> DataFram
     (see ``vitrine.operators.ordered``).
     """
     people = with_person(order_sales.where(is_valid_order()), dim_cust)
-    orders = people.select("customer_unique_id", "order_purchase_timestamp", "order_id").distinct()
+    orders = people.select("customer_unique_id", "order_purchase_timestamp", "order_id")
     paired = previous_in_order(orders, "customer_unique_id",
                                ["order_purchase_timestamp", "order_id"],
                                ["order_id", "order_purchase_timestamp"])

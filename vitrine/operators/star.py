@@ -128,13 +128,14 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_time
                  "delivery_time_days", "target_delivery_time_days", "is_late")
 
 
-def item_sales(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def item_sales(items: DataFrame, orders: DataFrame, payments: DataFrame,
+               order_columns: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
     """Item grain of the fact with ``copies``: the number of fact rows each item stands for.
 
     Summing ``total_item_value * copies`` or ``copies`` gives exactly the fact's
     sums and row counts.
     """
-    o = orders.select(*ORDER_COLUMNS)
+    o = orders.select(*order_columns)
     i = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                      "freight_value",
                      (F.col("price") + F.col("freight_value")).alias("total_item_value"))

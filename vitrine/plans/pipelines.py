@@ -1,9 +1,9 @@
 """Whole jobs: load the cleaned tables, register the star views, refresh the dashboard
 tables, merge an incremental batch and ingest an archive of exports.
 
-Every stored table is fully replaced by each run (or, for the incremental
-merge, written as a new complete version), so rerunning a job after an
-interrupted run leaves the same tables. The returned DataFrames read the stored
+Every run writes each stored table as a new complete version, so rerunning a job
+after an interrupted run leaves the same tables, and views over earlier versions
+go on working. The returned DataFrames read the stored
 tables back, so their row counts are the counts actually stored.
 """
 
@@ -20,7 +20,7 @@ from vitrine.operators.star import DEFAULT_CALENDAR, Calendar
 from vitrine.plans.model import Shop, StoredShop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
 from vitrine.sources import files
-from vitrine.sources.sinks import ensure_namespace, read_table, write_table
+from vitrine.sources.sinks import ensure_namespace, has_table, read_table, write_table
 from vitrine.sources.storage import checkpoint_dir
 
 
@@ -37,6 +37,18 @@ def _print_table(title: str, df: DataFrame) -> None:
         print("  ", ", ".join(f"{k}={v}" for k, v in r.asDict().items()))
 
 
+def print_geolocation_report(report: cleaning.GeolocationReport, stored: DataFrame) -> None:
+    """What collapsing geolocation did; ``stored`` is its result, already written."""
+    counts = report.counts()
+    print(f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows "
+          f"removed, {stored.count()} prefixes")
+
+
+def print_unmatched_categories(products: DataFrame) -> None:
+    counts = quality.unmatched_category_count(products).first()
+    print(f"products: {counts.unmatched_products} of {counts.products} without an English category name")
+
+
 def cleaned_tables(shop: Shop, report: bool = True) -> dict[str, DataFrame]:
     """The nine cleaned tables under their stored names, conformed to their declared schemas.
 
@@ -91,9 +103,8 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     stored = {name: read_table(spark, target, name) for name in STORED_TABLES}
     quality.assert_unique(stored["geolocation"], ["geolocation_zip_code_prefix"], "geolocation")
     if report:
-        counts = geo_report.counts()
-        print(f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows "
-              f"removed, {stored['geolocation'].count()} prefixes")
+        print_geolocation_report(geo_report, stored["geolocation"])
+        print_unmatched_categories(stored["products"])
     return _counts(stored)
 
 
@@ -128,7 +139,8 @@ def star_views(shop: Shop) -> dict[str, DataFrame]:
 def register_star_views(spark: SparkSession, target: str) -> DataFrame:
     """Create or replace the star and KPI views over the cleaned tables stored in ``target``.
 
-    Registering again replaces each view. Returns one row per view with the
+    Registering again replaces each view. Until then the views show the tables as they were
+    stored at the last registration, also after another load. Returns one row per view with the
     rows a query of it returns.
     """
     views = star_views(stored_shop(spark, target))
@@ -191,34 +203,6 @@ MERGE_KEYS = {
     "category_name_translation": ("product_category_name",),
 }
 
-_VERSION = "version="
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions (with a success marker) of a versioned table folder, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(_VERSION) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(_VERSION):]))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, target: str, name: str) -> DataFrame | None:
-    """The latest complete version of a merged table, or None before the first load."""
-    table_dir = os.path.join(target, name)
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, f"{_VERSION}{versions[-1]:06d}"))
-
-
 def merge_by_key(current: DataFrame | None, batch: DataFrame, keys) -> DataFrame:
     """``current`` with rows whose key occurs in ``batch`` replaced by the batch's rows.
 
@@ -249,14 +233,9 @@ def merge_cleaned_tables(spark: SparkSession, raw_batch: dict[str, DataFrame], t
         if name not in present:
             continue
         batch = quality.conform(shop.cleaned(name), CLEANED_SCHEMAS[name])
-        table_dir = os.path.join(target, name)
-        versions = _versions(spark, table_dir)
-        current = read_current(spark, target, name)
-        merged = merge_by_key(current, batch, MERGE_KEYS[name])
-        next_version = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"{_VERSION}{next_version:06d}"))
-    stored = {name: read_current(spark, target, name) for name in STORED_TABLES}
-    return _counts({name: df for name, df in stored.items() if df is not None})
+        current = read_table(spark, target, name) if has_table(spark, target, name) else None
+        write_table(merge_by_key(current, batch, MERGE_KEYS[name]), target, name)
+    return _counts({name: read_table(spark, target, name) for name in STORED_TABLES if has_table(spark, target, name)})
 
 
 def ingest_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Query jobs over a folder of raw export tables.
 
 Each function takes a SparkSession and the folder holding the raw tables
-(``<table>.parquet``) and returns the lazy result DataFrame; nothing is
-collected to the driver.
+(``<table>.parquet``) and returns the result as a DataFrame. Most are lazy; jobs that
+store tables, print a report or need a checkpoint run those steps when called.
 """
 
 from __future__ import annotations
@@ -13,13 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import kpis, measures, quality, reports
+from vitrine.operators import cleaning, insights, kpis, measures, quality, reports
 from vitrine.operators.quality import conform
 from vitrine.plans import pipelines
 from vitrine.plans.model import Shop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_TABLES
 from vitrine.sources.raw import raw_tables
-from vitrine.sources.storage import checkpoint_dir, work_dir
+from vitrine.sources.storage import checkpoint_dir, new_run_dir, work_dir
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Cleaned tables.
@@ -29,8 +35,14 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_geolocation(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per padded postcode prefix with mean coordinates and first city and state."""
-    return Shop(spark, folder).geolocation
+    """One row per padded postcode prefix with mean coordinates and first city and state.
+
+    Prints the raw rows, the repeats removed and the prefixes found.
+    """
+    geo, report = cleaning.clean_geolocation(Shop(spark, folder).raw("geolocation"), report=True)
+    stored = _stored(spark, geo, "clean_geolocation")
+    pipelines.print_geolocation_report(report, stored)
+    return stored
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +71,13 @@ def clean_category_translation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Products with filled category, corrected column names and English category."""
-    return Shop(spark, folder).products
+    """Products with filled category, corrected column names and English category.
+
+    Prints how many have no English category name.
+    """
+    stored = _stored(spark, Shop(spark, folder).products, "clean_products")
+    pipelines.print_unmatched_categories(stored)
+    return stored
 
 
 def clean_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +136,10 @@ def _star(shop: Shop) -> DataFrame:
     return measures.star_orders(shop.order_sales, shop.dim_customer, shop.calendar)
 
 
+def _star_items(shop: Shop) -> DataFrame:
+    return measures.star_items(shop.order_items, shop.orders, shop.order_payment, shop.dim_customer, shop.calendar)
+
+
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly dashboard cards with changes over the previous quarter."""
     return measures.kpi_cards(_star(Shop(spark, folder)))
@@ -136,7 +157,7 @@ def gross_profit_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     per item. Callers with real costs use ``measures.gross_profit_by_quarter``.
     """
     shop = Shop(spark, folder)
-    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    items = _star_items(shop)
     return measures.gross_profit_by_quarter(items, F.col("freight_value"))
 
 
@@ -197,7 +218,7 @@ def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_category_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, items and orders per English category and quarter."""
     shop = Shop(spark, folder)
-    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    items = _star_items(shop)
     return measures.revenue_by_category_quarter(items, shop.dim_product)
 
 
@@ -232,7 +253,7 @@ def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and late-delivery rate per seller state and quarter."""
     shop = Shop(spark, folder)
-    items = measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar)
+    items = _star_items(shop)
     return measures.revenue_by_seller_state(items, shop.sellers)
 
 
@@ -240,7 +261,7 @@ def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Freight as a share of item value per customer state and quarter."""
     shop = Shop(spark, folder)
     return measures.freight_share_by_state(
-        measures.star_items(shop.item_sales, shop.dim_customer, shop.calendar))
+        _star_items(shop))
 
 
 # Operational reports.
@@ -279,6 +300,30 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_order_gaps(shop.order_sales, shop.dim_customer)
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order's items cost against everything paid for it."""
+    shop = Shop(spark, folder)
+    return insights.payment_reconciliation(shop.order_items, shop.order_payment)
+
+
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each person lived and when, by the postcodes of their orders."""
+    shop = Shop(spark, folder)
+    return insights.customer_address_history(shop.orders, shop.customers)
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, freight, delivery time and lateness from seller state to customer state."""
+    shop = Shop(spark, folder)
+    return insights.shipping_lanes(shop.order_items, shop.orders, shop.customers, shop.sellers, shop.geolocation)
+
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product categories in the same order, and how much more often than by chance."""
+    shop = Shop(spark, folder)
+    return insights.categories_bought_together(shop.order_items, shop.orders, shop.dim_product)
+
+
 # Profiling and data quality.
 def _raw(shop: Shop) -> dict[str, DataFrame]:
     return {name: shop.raw(name) for name in RAW_TABLES}
