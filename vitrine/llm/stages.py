@@ -9,7 +9,7 @@ from vitrine.llm.language import identify_languages
 from vitrine.llm.mixing import mix_documents
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.repeats import remove_repeats
-from vitrine.llm.shared import ROW_KEY, keep_rows
+from vitrine.llm.shared import ROW_KEY, keep_rows, saved
 from vitrine.llm.simhash import near_duplicates
 from vitrine.llm.tokens import word_bpe_path
 
@@ -23,11 +23,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate component: the one with the smallest id.
 
-    Where several rows have that id, the one with the smallest text hash stays; a row
-    that repeats in full stays as often as it occurs.
+    Where several rows have that id, the one with the smallest text hash stays; of rows that
+    repeat both id and text, one stays.
     """
-    groups = near_duplicates(docs)
-    return keep_rows(docs, groups.groupBy("component_id").agg(F.min(F.struct(*ROW_KEY)).alias("k")).select("k.*"))
+    rows = near_duplicates(docs).groupBy("component_id", *ROW_KEY).agg(F.count("*").alias("times"))
+    kept = saved(rows.groupBy("component_id").agg(F.min(F.struct(*ROW_KEY, "times")).alias("k")).select("k.*"))
+    repeated = keep_rows(docs, kept.where("times > 1")).dropDuplicates(["doc_id", "text"])
+    return keep_rows(docs, kept.where("times = 1")).unionByName(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
