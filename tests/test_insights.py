@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
 
 from vitrine.operators import insights, quality
+from vitrine.plans.model import Shop
 
 
 def test_payments_are_reconciled_per_order(spark):
@@ -60,3 +62,26 @@ def test_columns_of_empty_tables_are_described(spark):
     for describe in (quality.describe_numeric, quality.approx_describe_numeric):
         (row,) = describe({"t": empty}, {"t": ("price",)}).collect()
         assert row[:3] == ("t", "price", 0) and set(row[3:]) == {None}
+
+
+def test_late_orders_get_higher_risks(spark):
+    orders = Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).orders
+    risk = insights.late_delivery_risk(orders)
+    new = orders.where("order_purchase_timestamp >= '2018-01-01'")
+    assert risk.count() == new.count()
+    assert risk.where("late_probability > 0 AND late_probability < 1").count() == new.count()
+    scored = new.join(risk, "order_id").where("is_late IS NOT NULL").toPandas()
+    ranks, late = scored.late_probability.rank(), scored.is_late.astype(bool)
+    n = late.sum()
+    pairs_in_order = (ranks[late].sum() - n * (n + 1) / 2) / (n * (~late).sum())
+    assert n >= 50 and pairs_in_order >= 0.85
+
+
+def test_late_risk_is_the_share_of_longer_deliveries(spark):
+    # Made-up orders: deliveries of 5, 10 and 20 days, then promises of 10, 30 and unknown days.
+    rows = [(f"k{d}", "2017-03-01", f"2017-03-{1 + d:02d}", d, 15) for d in (5, 10, 20)]
+    rows += [("n10", "2018-02-01", None, None, 10), ("n30", "2018-02-01", None, None, 30), ("n", "2018-02-01", None, None, None)]
+    orders = spark.createDataFrame(rows, "order_id string, p string, d string, delivery_time_days int, target_delivery_time_days int")
+    orders = orders.selectExpr("*", "CAST(p AS timestamp_ntz) order_purchase_timestamp", "CAST(d AS timestamp_ntz) order_delivered_customer_date")
+    got = {r.order_id: r.late_probability for r in insights.late_delivery_risk(orders).collect()}
+    assert got["n10"] == 2 / 5 and got["n30"] == got["n"] == 1 / 5

@@ -122,3 +122,25 @@ def categories_bought_together(items: DataFrame, orders: DataFrame, dim_prod: Da
             .select("category_a", "category_b", "orders_together", "orders_a", "orders_b",
                     (together.cast("double") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b")))
                     .alias("lift")))
+
+
+def late_delivery_risk(orders: DataFrame, since: str = "2018-01-01") -> DataFrame:
+    """How likely each order purchased from ``since`` on is to arrive after its promised day.
+
+    Learns how long deliveries take from the orders both purchased and delivered before
+    ``since``: an order is as likely to be late as those deliveries were to take longer than
+    the days promised for it. Only the purchase time and the promise of a scored order count.
+    One is added to the late and to the punctual orders, so nothing is certain. An order without
+    a promise can't be late and gets the least risk.
+    """
+    start = F.lit(since).cast("timestamp_ntz")
+    known = orders.where((F.col("order_purchase_timestamp") < start) & (F.col("order_delivered_customer_date") < start))
+    new = orders.where(F.col("order_purchase_timestamp") >= start).select("order_id", F.col("target_delivery_time_days").alias("days"))
+    # One row per number of days, however many orders there are.
+    days = (known.groupBy(F.col("delivery_time_days").alias("days")).agg(F.count("*").alias("n"))
+            .unionByName(new.select("days", F.lit(0).cast("long").alias("n")).distinct())
+            .groupBy("days").agg(F.sum("n").alias("n")))
+    longer = F.sum("n").over(Window.orderBy("days").rangeBetween(1, Window.unboundedFollowing))
+    risk = days.select("days", (
+        (F.coalesce(F.when(F.col("days").isNotNull(), longer), F.lit(0)) + 1) / (F.sum("n").over(Window.partitionBy()) + 2)).alias("late_probability"))
+    return new.join(risk, new["days"].eqNullSafe(risk["days"])).select("order_id", "late_probability")

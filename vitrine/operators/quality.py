@@ -355,3 +355,25 @@ def head_and_tail(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
     return (first.select(F.lit("head").alias("end"), F.row_number().over(w).cast("int").alias("position"), "*")
             .unionByName(last.select(F.lit("tail").alias("end"),
                                      F.row_number().over(w).cast("int").alias("position"), "*")))
+
+
+# How dates, whole numbers and numbers with decimals are written in raw text tables.
+VALUE_PATTERNS = {
+    T.TimestampNTZType: r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    T.IntegerType: r"^[+-]?\d+$",
+    T.DecimalType: r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+}
+
+
+def malformed_values(raw: DataFrame, schema: T.StructType) -> Column:
+    """The fields (column_name, value) of a raw text row that can't be read as their type in ``schema``.
+
+    NULL is never malformed, nor is a text column's value.
+    """
+    found = []
+    for field in schema.fields:
+        if field.name in raw.columns and type(field.dataType) in VALUE_PATTERNS:
+            text = F.col(field.name)
+            readable = text.rlike(VALUE_PATTERNS[type(field.dataType)]) & text.try_cast(field.dataType).isNotNull()
+            found.append(F.when(text.isNotNull() & ~readable, F.struct(F.lit(field.name).alias("column_name"), text.alias("value"))))
+    return F.array_compact(F.array(*found))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import cleaning, kpis, measures, quality
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar
 from vitrine.plans.model import Shop, StoredShop
-from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
+from vitrine.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
 from vitrine.sources import files
 from vitrine.sources.sinks import ensure_namespace, has_table, read_table, write_table
 from vitrine.sources.storage import checkpoint_dir
@@ -92,7 +92,12 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     over the stored tables run without a shuffle. Returns one row per stored
     table with the number of rows stored.
     """
-    shop = Shop(spark, folder)
+    return _counts(_store_cleaned(Shop(spark, folder), target, report, buckets))
+
+
+def _store_cleaned(shop: Shop, target: str, report: bool, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Clean and replace all nine tables; returns them as stored."""
+    spark = shop.spark
     geo, geo_report = cleaning.clean_geolocation(shop.raw("geolocation"), report=True)
     shop.__dict__["geolocation"] = geo
     tables = cleaned_tables(shop, report)
@@ -105,7 +110,47 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     if report:
         print_geolocation_report(geo_report, stored["geolocation"])
         print_unmatched_categories(stored["products"])
-    return _counts(stored)
+    return stored
+
+
+# Raw tables with free text, whose fields may hold line breaks.
+MULTI_LINE_EXPORTS = ("order_reviews",)
+
+
+def load_csv_exports(spark: SparkSession, folder: str, target: str, report: bool = False) -> DataFrame:
+    """Clean nine CSV exports and replace the stored cleaned tables in ``target``.
+
+    ``folder`` holds each raw table as ``<table>.csv``, a file or a folder of files. The order of
+    the geolocation rows in their files decides which city and state come first, so the export
+    needs no line numbers. Fails before anything is written when an export lacks a declared
+    column. Returns each stored column with its table's rows and its own non-NULL values.
+    """
+    raw = {name: files.read_export(spark, os.path.join(folder, f"{name}.csv"), RAW_SCHEMAS[name],
+                                   order_column="line_no" if name == "geolocation" else None,
+                                   multi_line=name in MULTI_LINE_EXPORTS)
+           for name in RAW_TABLES}
+    stored = _store_cleaned(Shop.from_tables(spark, raw), target, report)
+    return quality.table_info_report(stored).select("table_name", "column_name", F.col("rows").alias("row_count"), "non_null")
+
+
+def load_with_quarantine(raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Clean raw text tables and store their sound rows; rows with a malformed value are set aside.
+
+    A raw table's sound rows replace its cleaned table in ``target``. The others are stored whole,
+    as received, in ``<table>_set_aside``, with a list of their malformed values. Returns one row
+    per malformed value: its table, row key, column and text.
+    """
+    found = []
+    for name, df in raw.items():
+        stored = STORED_NAME[name]
+        judged = df.withColumn("malformed", quality.malformed_values(df, CLEANED_SCHEMAS[stored]))
+        sound = Shop.from_tables(df.sparkSession, {name: judged.where(F.size("malformed") == 0)}).cleaned(stored)
+        write_table(quality.conform(sound, CLEANED_SCHEMAS[stored]), target, stored)
+        write_table(judged.where(F.size("malformed") > 0), target, f"{stored}_set_aside")
+        found.append(read_table(df.sparkSession, target, f"{stored}_set_aside")
+                     .select(F.lit(name).alias("table_name"), F.concat_ws("|", *MERGE_KEYS[stored]).alias("row_key"),
+                             F.explode("malformed").alias("m")).select("table_name", "row_key", "m.*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def stored_shop(spark: SparkSession, target: str, calendar: Calendar = DEFAULT_CALENDAR) -> StoredShop:

@@ -324,6 +324,11 @@ def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return insights.categories_bought_together(shop.order_items, shop.orders, shop.dim_product)
 
 
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each order of 2018 onwards arrives late, learned from earlier deliveries."""
+    return insights.late_delivery_risk(Shop(spark, folder).orders)
+
+
 # Profiling and data quality.
 def _raw(shop: Shop) -> dict[str, DataFrame]:
     return {name: shop.raw(name) for name in RAW_TABLES}

@@ -8,6 +8,9 @@ is read as text unless a schema is given; empty fields become NULL.
 cannot be split, so each member is parsed by one task, streaming it from the
 archive in Python (``mapInPandas``); different archives and members run in
 parallel. Land the tables to Parquet once and query those.
+
+``read_export`` reads one raw table: columns matched by header, missing-value
+markers as NULL, and the order of the rows kept in a column where one is wanted.
 """
 
 from __future__ import annotations
@@ -32,9 +35,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARCHIVE_BATCH_ROWS = 10_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV export with a header; quoted fields may hold commas, quotes and line breaks."""
-    reader = (spark.read.option("header", True).option("multiLine", True)
+# Fields that stand for a missing value in exports, besides the empty one.
+MISSING_MARKERS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """A CSV export with a header; quoted fields may hold commas, quotes and line breaks.
+
+    Without ``multi_line``, fields can't hold line breaks, and large files are read by many tasks.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
@@ -44,13 +55,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, every text field quoted, NULL and empty both empty.
+def read_export(spark: SparkSession, path: str, schema: T.StructType, order_column: str | None = None,
+                multi_line: bool = False, missing: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
+    """One raw table from a CSV file or a folder of them, with the columns and types of ``schema``.
+
+    Columns are matched by header, and one that the export lacks is an error. Empty fields and
+    those that equal a ``missing`` marker are NULL. ``order_column`` isn't read: it becomes a value
+    that ascends with the rows, file by file in order of their names.
+    """
+    texts = read_csv(spark, path, multi_line=multi_line)
+    absent = sorted(set(schema.names) - {order_column} - set(texts.columns))
+    if absent:
+        raise ValueError(f"the export {path} lacks the columns {', '.join(absent)}")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+
+    def value(field: T.StructField):
+        if field.name == order_column:
+            return place.alias(order_column)
+        text = F.col(f"`{field.name}`")
+        return F.when(~text.isin("", *missing), text).cast(field.dataType).alias(field.name)
+
+    return texts.select(*map(value, schema.fields))
+
+
+def write_csv(df: DataFrame, path: str, missing: str = "") -> None:
+    """Write ``df`` to a new folder as CSV with a header, every text field quoted, NULL as ``missing``.
 
     Text is written as it is: surrounding spaces and line breaks are kept.
     """
-    (df.write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .option("escape", '"').option("nullValue", "").option("emptyValue", "")
+    (df.write.option("header", True).option("quoteAll", True)
+     .option("escape", '"').option("nullValue", missing).option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\n").csv(path))
 
