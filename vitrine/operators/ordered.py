@@ -61,6 +61,13 @@ def previous_in_order(df: DataFrame, group: str, order: list[str], carry: list[s
     return out
 
 
+def value_counts_in_order(values: DataFrame, group: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """The distinct non-NULL values of each group with their number ``_n``, range-partitioned and saved."""
+    freq = (values.where(F.col(value).isNotNull())
+            .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")))
+    return _range_partitioned(freq, [*group, value], partitions)
+
+
 def exact_quantiles(values: DataFrame, group: list[str], value: str, probs: list[float],
                     partitions: int | None = None) -> DataFrame:
     """Per group, the quantiles of ``value`` interpolated linearly between order statistics.
@@ -73,9 +80,11 @@ def exact_quantiles(values: DataFrame, group: list[str], value: str, probs: list
     values (such as column names), since the offset table has one row per
     partition and group.
     """
-    freq = (values.where(F.col(value).isNotNull())
-            .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")))
-    ranged = _range_partitioned(freq, [*group, value], partitions)
+    return quantiles_of_counts(value_counts_in_order(values, group, value, partitions), group, value, probs)
+
+
+def quantiles_of_counts(ranged: DataFrame, group: list[str], value: str, probs: list[float]) -> DataFrame:
+    """The quantiles of ``exact_quantiles`` from the result of ``value_counts_in_order``."""
     running = (Window.partitionBy(PART, *group).orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = ranged.withColumn("_cum", F.sum("_n").over(running))

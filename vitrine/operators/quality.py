@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.expressions import zero_pad
 from vitrine.operators.cleaning import fill_category
-from vitrine.operators.ordered import exact_quantiles
+from vitrine.operators.ordered import quantiles_of_counts, value_counts_in_order
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -124,21 +124,24 @@ def numeric_values(tables: dict[str, DataFrame], columns=DESCRIBED_COLUMNS) -> D
 def describe_numeric(tables: dict[str, DataFrame], columns=DESCRIBED_COLUMNS) -> DataFrame:
     """Per described column: count, mean, sample deviation, min, interpolated quartiles, max.
 
-    Moments come from one aggregation; quartiles from ``exact_quantiles``,
-    which never gathers a column in one task.
+    The tables are read once, into saved counts of their distinct values; everything else comes
+    from those. No column is ever gathered in one task.
     """
-    long = numeric_values(tables, columns)
     group = ["table_name", "column_name"]
-    stats = long.groupBy(*group).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    q = (exact_quantiles(long, group, "value", list(QUARTILES))
+    values = value_counts_in_order(numeric_values(tables, columns), group, "value")
+    n, value = F.col("_n"), F.col("value")
+    stats = values.groupBy(*group).agg(
+        F.sum(n).alias("count"), (F.sum(value * n) / F.sum(n)).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max"))
+    # One row per described column.
+    spread = (values.join(F.broadcast(stats.select(*group, "mean")), group).groupBy(*group)
+              .agg(F.sqrt(F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)).alias("std")))
+    q = (quantiles_of_counts(values, group, "value", list(QUARTILES))
          .groupBy(*group).pivot("prob", list(QUARTILES)).agg(F.first("quantile")))
     q = q.toDF(*group, "p25", "p50", "p75")
-    return (stats.join(q, group, "left")
-            .select(*group, "count", "mean",
-                    F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+    described = values.sparkSession.createDataFrame(
+        [(table, c) for table, cols in columns.items() for c in cols], "table_name string, column_name string")
+    return (described.join(stats, group, "left").join(spread, group, "left").join(q, group, "left")
+            .select(*group, F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std",
                     "min", "p25", "p50", "p75", "max")
             .orderBy(*group))
 
