@@ -85,3 +85,16 @@ def test_late_risk_is_the_share_of_longer_deliveries(spark):
     orders = orders.selectExpr("*", "CAST(p AS timestamp_ntz) order_purchase_timestamp", "CAST(d AS timestamp_ntz) order_delivered_customer_date")
     got = {r.order_id: r.late_probability for r in insights.late_delivery_risk(orders).collect()}
     assert got["n10"] == 2 / 5 and got["n30"] == got["n"] == 1 / 5
+
+
+def test_margins_use_the_cost_of_the_day(spark):
+    # Product p costs 4 from January and 6 from February; q has no cost.
+    items = spark.createDataFrame(
+        [("p", "2018-01-10", D("10.00")), ("p", "2018-02-01", D("10.00")), ("p", "2017-12-31", D("10.00")), ("q", "2018-03-01", D("5.00"))],
+        "product_id string, day string, price decimal(10,2)").selectExpr(
+        "*", "CAST(day AS timestamp_ntz) order_purchase_timestamp", "year(day) year", "quarter(day) quarter", "'' year_quarter")
+    costs = spark.createDataFrame([("p", "2018-02-01", D("6.00")), ("p", "2018-01-01", D("4.00"))],
+                                  "product_id string, day string, unit_cost decimal(10,2)").selectExpr(
+        "product_id", "CAST(day AS timestamp_ntz) valid_from", "unit_cost")
+    got = [tuple(r)[3:] for r in insights.gross_margin_by_quarter(items, costs).collect()]
+    assert got == [(1, 1, None, None, None, None), (3, 1, D("20.00"), D("10.00"), D("10.00"), D("50.00"))]

@@ -144,3 +144,25 @@ def late_delivery_risk(orders: DataFrame, since: str = "2018-01-01") -> DataFram
     risk = days.select("days", (
         (F.coalesce(F.when(F.col("days").isNotNull(), longer), F.lit(0)) + 1) / (F.sum("n").over(Window.partitionBy()) + 2)).alias("late_probability"))
     return new.join(risk, new["days"].eqNullSafe(risk["days"])).select("order_id", "late_probability")
+
+
+def gross_margin_by_quarter(items: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per purchase quarter: item revenue, what the items cost when they were bought, profit and margin.
+
+    A row of ``costs`` (product_id, valid_from, unit_cost) holds until the product's next one.
+    Items bought before their product's first cost, or whose product has none, are counted
+    apart and are in no sum. ``items`` are rows of the item star; freight isn't counted.
+    """
+    periods = costs.select("product_id", "valid_from", "unit_cost", F.lead("valid_from").over(
+        Window.partitionBy("product_id").orderBy("valid_from")).alias("valid_until"))
+    bought = F.col("order_purchase_timestamp")
+    holds = ((items["product_id"] == periods["product_id"]) & (bought >= F.col("valid_from"))
+             & (F.col("valid_until").isNull() | (bought < F.col("valid_until"))))
+    known = F.col("unit_cost").isNotNull()
+    return (items.join(periods, holds, "left").groupBy("year", "quarter", "year_quarter")
+            .agg(F.count("*").alias("items"), F.count_if(~known).alias("items_without_cost"),
+                 F.sum(F.when(known, F.col("price"))).cast("decimal(21,2)").alias("revenue"),
+                 F.sum("unit_cost").cast("decimal(21,2)").alias("cost"))
+            .withColumn("gross_profit", (F.col("revenue") - F.col("cost")).cast("decimal(22,2)"))
+            .withColumn("gross_margin_pct", pct_of("gross_profit", "revenue", 2, 2))
+            .orderBy("year", "quarter"))

@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.expressions import parse_timestamp, round_money
 from vitrine.operators import cleaning, insights, kpis, measures, quality, reports
 from vitrine.operators.quality import conform
 from vitrine.plans import pipelines
 from vitrine.plans.model import Shop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_TABLES, STORED_TABLES
-from vitrine.sources.raw import raw_tables
+from vitrine.sources.raw import read_raw, raw_tables
 from vitrine.sources.storage import checkpoint_dir, new_run_dir, work_dir
 
 
@@ -329,6 +330,13 @@ def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     return insights.late_delivery_risk(Shop(spark, folder).orders)
 
 
+def gross_margin_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, purchase cost, profit and margin per quarter, at the costs that held when items were bought."""
+    costs = read_raw(spark, folder, "product_costs").select(
+        "product_id", parse_timestamp("valid_from").alias("valid_from"), round_money("unit_cost").alias("unit_cost"))
+    return insights.gross_margin_by_quarter(_star_items(Shop(spark, folder)), costs)
+
+
 # Profiling and data quality.
 def _raw(shop: Shop) -> dict[str, DataFrame]:
     return {name: shop.raw(name) for name in RAW_TABLES}
