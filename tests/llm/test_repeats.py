@@ -52,6 +52,17 @@ def test_shared_passages_in_many_contexts(spark):
     check(remove_repeats(df, LENGTH), [t.encode() for t in texts])
 
 
+@pytest.mark.parametrize("most_sorted", [1, 8, 2000])
+def test_a_common_line_in_many_contexts(spark, most_sorted):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    line, long = noise(80), noise(115)
+    texts = [noise(rng.randrange(150)) + rng.choice([line, line, long]) + noise(rng.randrange(150)) for _ in range(60)]
+    texts += [texts[0], texts[0], texts[1], texts[2][5:] + noise(20), line + "." + line]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    check(remove_repeats(df, LENGTH, most_sorted=most_sorted), [t.encode() for t in texts])
+
+
 def test_odd_rows(odd_docs, odd_rows):
     cut = remove_repeats(odd_docs)
     check(cut, [(r[1] or "").encode() for r in odd_rows], 200)

@@ -17,6 +17,10 @@ to the first window of that anchor, show all repeats.
 
 Of a run of windows that occurs more than twice, the first two occurrences are sorted, and
 the others follow them.
+
+A line that many documents have gives its anchor a different suffix in each of them. Where an
+anchor has more than ``most_sorted`` different runs of windows, they aren't sorted: the hashes
+of their windows are counted over the whole cluster, and the windows that occur once stay.
 """
 
 from __future__ import annotations
@@ -38,7 +42,10 @@ from vitrine.llm.shared import NO_ID, saved
 ANCHOR = 64
 SEGMENT = 1 << 20        # bytes whose hashes are worked out at once
 RUN = 100_000            # suffixes that a task sorts at once
+MOST_SORTED = 2000       # different runs of windows of one anchor that a task compares; some 10 KB each
 KEY = ["_doc", "_check"]
+# What becomes of a run of windows: sorted, removed like the two equal ones before it, or counted.
+SORTED, FOLLOWS, COUNTED = range(3)
 SPOT = np.dtype([("anchor", "<u8"), ("block", "<u8"), ("doc", "<i8"), ("check", "<i4"), ("at", "<u4"), ("windows", "u1"), ("before", "u1")])
 
 
@@ -114,16 +121,16 @@ def spots(docs: list[tuple[int, int, bytes]], length: int) -> Iterator[np.ndarra
         yield work()
 
 
-def _packed(spot: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """A spot's place in its document as one number; ``follows``: it takes its class's result."""
-    return spot["at"].astype(np.int64) << 17 | spot["windows"].astype(np.int64) << 9 | spot["before"].astype(np.int64) << 1 | follows
+def _packed(spot: np.ndarray, fate: np.ndarray) -> np.ndarray:
+    """A spot's place in its document and its ``fate`` (SORTED, FOLLOWS or COUNTED) as one number."""
+    return spot["at"].astype(np.int64) << 18 | spot["windows"].astype(np.int64) << 10 | spot["before"].astype(np.int64) << 2 | fate
 
 
 def _unpacked(x: int) -> tuple[int, int, int, int]:
-    return x >> 17, x >> 9 & 255, x >> 1 & 255, x & 1
+    return x >> 18, x >> 10 & 255, x >> 2 & 255, x & 3
 
 
-def candidates(keyed: DataFrame, length: int, parts: int) -> DataFrame:
+def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int) -> DataFrame:
     """Per document key the ``spots`` whose anchors occur again, packed as numbers."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -171,11 +178,13 @@ def candidates(keyed: DataFrame, length: int, parts: int) -> DataFrame:
         spot = spot[repeated[near] == spot["anchor"]]
         spot = spot[np.lexsort((spot["at"], spot["check"], spot["doc"], spot["block"], spot["anchor"]))]
         same = (spot["anchor"][1:] == spot["anchor"][:-1]) & (spot["block"][1:] == spot["block"][:-1])
-        third = np.zeros(len(spot), np.int64)
-        third[2:] = same[1:] & same[:-1]
+        starts = np.flatnonzero(np.r_[True, spot["anchor"][1:] != spot["anchor"][:-1]])
+        different = np.add.reduceat(np.r_[True, ~same], starts, dtype=np.int64)
+        fate = np.repeat(np.where(different > most_sorted, COUNTED, SORTED), np.diff(np.r_[starts, len(spot)]))
+        fate[2:][same[1:] & same[:-1]] = FOLLOWS
         for k in range(0, len(spot), 50_000):
             part = spot[k:k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part["doc"]), pa.array(part["check"]), pa.array(_packed(part, third[k:k + 50_000]))],
+            yield pa.RecordBatch.from_arrays([pa.array(part["doc"]), pa.array(part["check"]), pa.array(_packed(part, fate[k:k + 50_000]))],
                                              names=[*KEY, "spot"])
 
     dealt = keyed.select(*KEY, F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
@@ -306,8 +315,40 @@ def repeated_windows(group: list[tuple[int, bytes, int, int]], length: int) -> I
                         yield same[0], k, k
 
 
+def single_windows(located: DataFrame, length: int) -> DataFrame:
+    """Document key and start (as ``span``, -1 - start) of the COUNTED windows that occur once.
+
+    Counts are summed up where the windows are before they are dealt out, so a window that
+    most documents have is one row from each task.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
+        def out() -> pa.RecordBatch:
+            columns = [np.array(c, t).view(np.int64) for c, t in zip(zip(*rows), (np.uint64, *[np.int64] * 4))]
+            rows.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "anchor", "doc", "check", "at"])
+
+        rows: list[tuple] = []
+        for batch in batches:
+            for doc, check, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+                for at, windows, before, fate in map(_unpacked, found):
+                    if fate == COUNTED:
+                        anchor = crc32(text[at + before:at + before + ANCHOR])
+                        rows += [(xxh64_intdigest(text[k:k + length]), anchor, doc, check, k) for k in range(at, at + windows)]
+                        if len(rows) > 50_000:
+                            yield out()
+        if rows:
+            yield out()
+
+    windows = located.mapInArrow(hashed, "window long, anchor long, doc long, check long, at long")
+    # Of a window that occurs once, the smallest values are its own.
+    once = windows.groupBy("window", "anchor").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("doc", "check", "at")]).where("n = 1")
+    return once.select(F.col("doc").alias(KEY[0]), F.col("check").cast(located.schema[KEY[1]].dataType).alias(KEY[1]), (-1 - F.col("at")).alias("span"))
+
+
 def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per document key the ``_spans`` (start << 32 | end) that repeated windows cover."""
+    """Document key and ``span`` (start << 32 | end) of what repeated SORTED windows cover."""
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealt: dict[int, list] = {}
         n = 0
@@ -325,8 +366,8 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
         for batch in batches:
             for doc, check, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 for spot in found:
-                    at, windows, before, follows = _unpacked(spot)
-                    if not follows:
+                    at, windows, before, fate = _unpacked(spot)
+                    if fate == SORTED:
                         anchor = at + before
                         part = crc32(text[anchor:anchor + ANCHOR]) % parts
                         entry = text[anchor:at + windows - 1 + length] + text[at:anchor][::-1]
@@ -354,7 +395,7 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
             last_k = until = -1
             for k, first, last in repeated_windows(group, length) if len(group) > 1 else ():
                 doc, check, spot = items[k]
-                start = spot >> 17
+                start = _unpacked(spot)[0]
                 if k == last_k and first == until + 1:
                     spans[-1] = doc, check, spans[-1][2] + last - until
                 else:
@@ -380,16 +421,18 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
         yield out()
 
     runs = located.mapInArrow(sort_runs, "part int, n int, lengths binary, rests binary, origins binary")
-    spans = runs.repartition(parts, "part").mapInArrow(merge, f"{KEY[0]} long, {KEY[1]} int, span long")
-    return spans.groupBy(*KEY).agg(F.collect_list("span").alias("_spans"))
+    return runs.repartition(parts, "part").mapInArrow(merge, f"{KEY[0]} long, {KEY[1]} int, span long")
 
 
 def covered(spots_: list[int] | None, spans: list[int] | None, length: int) -> list[tuple[int, int]]:
     """Maximal runs of removed bytes."""
-    found = [(s >> 32, s & 0xFFFFFFFF) for s in spans or ()]
-    for at, windows, _, follows in map(_unpacked, spots_ or ()):
-        if follows:
+    found = [(s >> 32, s & 0xFFFFFFFF) for s in spans or () if s >= 0]
+    single = {-1 - s for s in spans or () if s < 0}
+    for at, windows, _, fate in map(_unpacked, spots_ or ()):
+        if fate == FOLLOWS:
             found.append((at, at + windows - 1 + length))
+        elif fate == COUNTED:
+            found += [(k, k + length) for k in range(at, at + windows) if k not in single]
     out: list[tuple[int, int]] = []
     for start, end in sorted(found):
         if out and start <= out[-1][1]:
@@ -399,7 +442,7 @@ def covered(spots_: list[int] | None, spans: list[int] | None, length: int) -> l
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False, most_sorted: int = MOST_SORTED) -> DataFrame:
     """Every row of ``docs`` (doc_id, text and others) without the bytes of repeated strings.
 
     Texts are taken as UTF-8. A byte goes if a string of ``length`` bytes that covers it also
@@ -407,7 +450,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     strings are judged on the input. Returns ``document``, a struct of the row's columns but
     ``text``, with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``spans`` (start
     and end of each run of removed bytes). With ``whole_characters``, runs shrink to character
-    borders, so that ``kept`` stays text.
+    borders, so that ``kept`` stays text. ``most_sorted`` doesn't change the result, only how
+    much text around a common line one task holds.
 
     NULL and empty texts, and any under ``length`` bytes, stay as they are. Identical rows
     are repeats of each other. An empty table gives no rows.
@@ -418,10 +462,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     keyed = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(KEY[0]), F.hash("text").alias(KEY[1]),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = candidates(keyed, length, parts)
+    found = candidates(keyed, length, parts, most_sorted)
     # The same shuffle of the texts serves both joins.
     located = keyed.join(found, KEY, "left")
-    spans = repeated_spans(located.where("_spots IS NOT NULL").select(*KEY, "text", "_spots"), length, parts)
+    texts = located.select(*KEY, "text", "_spots")
+    spans = repeated_spans(texts.where("_spots IS NOT NULL"), length, parts)
+    counted = F.exists("_spots", lambda s: s.bitwiseAND(3) == COUNTED)
+    if not found.where(counted).isEmpty():
+        spans = spans.unionByName(single_windows(texts.where(counted), length))
+    spans = spans.groupBy(*KEY).agg(F.collect_list("span").alias("_spans"))
     rows = located.join(spans, KEY, "left").select("document", "text", "_spots", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
