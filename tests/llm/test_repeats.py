@@ -76,6 +76,14 @@ def test_whole_characters(spark):
         r.kept.decode()
 
 
+def test_texts_without_ids_keep_their_own_places(spark):
+    # Spark's 32-bit hash is the same for the first two texts.
+    apples, pears = ("".join(f"{k} {fruit}, " for k in range(30)) for fruit in ("apples", "pears"))
+    texts = [apples + "31984", pears + "44525", apples + "again"]
+    df = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    check(remove_repeats(df), [t.encode() for t in texts], 200)
+
+
 def test_nothing(no_docs):
     assert remove_repeats(no_docs).count() == 0
 

@@ -46,7 +46,7 @@ MOST_SORTED = 2000       # different runs of windows of one anchor that a task c
 KEY = ["_doc", "_check"]
 # What becomes of a run of windows: sorted, removed like the two equal ones before it, or counted.
 SORTED, FOLLOWS, COUNTED = range(3)
-SPOT = np.dtype([("anchor", "<u8"), ("block", "<u8"), ("doc", "<i8"), ("check", "<i4"), ("at", "<u4"), ("windows", "u1"), ("before", "u1")])
+SPOT = np.dtype([("anchor", "<u8"), ("block", "<u8"), ("doc", "<i8"), ("check", "<i8"), ("at", "<u4"), ("windows", "u1"), ("before", "u1")])
 
 
 @lru_cache(maxsize=1)
@@ -189,7 +189,7 @@ def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int) -> D
 
     dealt = keyed.select(*KEY, F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
     found = (dealt.mapInArrow(find, "part int, n int, spots binary").repartition(parts, "part")
-             .mapInArrow(again, f"{KEY[0]} long, {KEY[1]} int, spot long"))
+             .mapInArrow(again, f"{KEY[0]} long, {KEY[1]} long, spot long"))
     return saved(found.groupBy(*KEY).agg(F.collect_list("spot").alias("_spots")))
 
 
@@ -344,7 +344,7 @@ def single_windows(located: DataFrame, length: int) -> DataFrame:
     windows = located.mapInArrow(hashed, "window long, anchor long, doc long, check long, at long")
     # Of a window that occurs once, the smallest values are its own.
     once = windows.groupBy("window", "anchor").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("doc", "check", "at")]).where("n = 1")
-    return once.select(F.col("doc").alias(KEY[0]), F.col("check").cast(located.schema[KEY[1]].dataType).alias(KEY[1]), (-1 - F.col("at")).alias("span"))
+    return once.select(F.col("doc").alias(KEY[0]), F.col("check").alias(KEY[1]), (-1 - F.col("at")).alias("span"))
 
 
 def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
@@ -357,7 +357,7 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
             rows = []
             for part, entries in dealt.items():
                 shared, rests, items = front_coded(entries)
-                origins = np.array(items, [("doc", "<i8"), ("check", "<i4"), ("spot", "<i8")])
+                origins = np.array(items, [("doc", "<i8"), ("check", "<i8"), ("spot", "<i8")])
                 lengths = np.array([shared, [len(r) for r in rests]], "<u2")
                 rows.append((part, len(items), lengths.tobytes(), pa.compress(b"".join(rests), "zstd", asbytes=True), origins.tobytes()))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 3))],
@@ -387,7 +387,7 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
                 shared, sizes = np.frombuffer(lengths, "<u2").reshape(2, n)
                 data = pa.decompress(rests, int(sizes.sum()), "zstd", asbytes=True)
                 ends = np.cumsum(sizes.astype(np.int64)).tolist()
-                items = np.frombuffer(origins, [("doc", "<i8"), ("check", "<i4"), ("spot", "<i8")]).tolist()
+                items = np.frombuffer(origins, [("doc", "<i8"), ("check", "<i8"), ("spot", "<i8")]).tolist()
                 runs.append(Run(shared.tolist(), [data[a:b] for a, b in zip([0, *ends], ends)], items))
         group, items, spans = [], [], []
 
@@ -405,7 +405,7 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
         def out() -> pa.RecordBatch:
             columns = list(zip(*spans)) or [[]] * 3
             spans.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], names=[*KEY, "span"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64()))], names=[*KEY, "span"])
 
         for shared, text, item in merged(runs):
             if shared < ANCHOR:
@@ -421,7 +421,7 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
         yield out()
 
     runs = located.mapInArrow(sort_runs, "part int, n int, lengths binary, rests binary, origins binary")
-    return runs.repartition(parts, "part").mapInArrow(merge, f"{KEY[0]} long, {KEY[1]} int, span long")
+    return runs.repartition(parts, "part").mapInArrow(merge, f"{KEY[0]} long, {KEY[1]} long, span long")
 
 
 def covered(spots_: list[int] | None, spans: list[int] | None, length: int) -> list[tuple[int, int]]:
@@ -460,7 +460,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
         raise ValueError(f"the length must be {ANCHOR + 1} to {ANCHOR + 254} bytes")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(KEY[0]), F.hash("text").alias(KEY[1]),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(KEY[0]), F.xxhash64("text").alias(KEY[1]),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = candidates(keyed, length, parts, most_sorted)
     # The same shuffle of the texts serves both joins.
