@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import prose
 from vitrine.llm import stages
 from vitrine.llm.simhash import near_duplicates
 
@@ -27,6 +28,13 @@ def test_a_row_that_repeats_in_full_stays_once(spark, odd_docs):
     assert kept.exceptAll(odd_docs).count() == 0
 
 
+def test_different_texts_stay_without_ids_or_with_a_repeated_one(spark):
+    rows = [(None, prose(1, 80)), (None, prose(2, 80)), (5, prose(3, 80)), (5, prose(4, 80)), (None, prose(1, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = stages.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})
+
+
 def test_stages_follow_each_other_over_odd_rows(spark, odd_docs):
     docs = odd_docs
     for stage in KEEPING_COLUMNS:

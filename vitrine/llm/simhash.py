@@ -106,8 +106,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 
     Texts are lower-cased (A to Z) and cut at ASCII white space into shingles of ``words``
     words, repeats included; fewer words are one shingle. Rows link when their fingerprints
-    differ in at most ``distance`` bits. Returns the row's key, ``doc_id``, ``fingerprint``
-    and ``component_id``, the smallest doc_id that it reaches, itself included.
+    differ in at most ``distance`` bits. Returns the row's key, ``doc_id``, ``fingerprint``,
+    ``component``, the fingerprint that stands for all that it reaches, and ``component_id``,
+    the smallest doc_id among them, itself included. Only ``component`` tells components apart
+    where ids are missing or repeat.
 
     NULL, empty and blank texts have fingerprint zero and link like any other. Rows without
     an id belong to a component but don't name it, unless it has no other. Identical rows
@@ -143,8 +145,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     named = (distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
              .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    classes = named.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(classes, "fingerprint").select(*ROW_KEY, "doc_id", "fingerprint", "component_id")
+    classes = named.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return rows.join(classes, "fingerprint").select(*ROW_KEY, "doc_id", "fingerprint", "component", "component_id")
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

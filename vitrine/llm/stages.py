@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Where several rows have that id, the one with the smallest text hash stays; of rows that
     repeat both id and text, one stays.
     """
-    rows = near_duplicates(docs).groupBy("component_id", *ROW_KEY).agg(F.count("*").alias("times"))
-    kept = saved(rows.groupBy("component_id").agg(F.min(F.struct(*ROW_KEY, "times")).alias("k")).select("k.*"))
+    rows = near_duplicates(docs).groupBy("component", *ROW_KEY).agg(F.count("*").alias("times"))
+    kept = saved(rows.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "times")).alias("k")).select("k.*"))
     repeated = keep_rows(docs, kept.where("times > 1")).dropDuplicates(["doc_id", "text"])
     return keep_rows(docs, kept.where("times = 1")).unionByName(repeated)
 
