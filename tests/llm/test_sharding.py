@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import zlib
 
+from vitrine.llm import queries
 from vitrine.llm.sharding import SlotMap, shard_documents
 
 
+def test_the_shard_job_saves_its_slot_map(spark, odd_docs, scratch, monkeypatch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(queries, "new_run_dir", lambda _, name: f"{scratch}/{name}")
+    shards = {r.virtual_slot: r.shard for r in queries.document_shards(spark, scratch).collect()}
+    saved = SlotMap.load(spark, f"{scratch}/slot_map", 1)
+    assert all(saved.shards[slot] == shard for slot, shard in shards.items())
+
+
 def test_every_row_has_a_place(odd_docs, odd_rows):
     got = shard_documents(odd_docs, 4).collect()
     assert len(got) == len(odd_rows)

@@ -40,8 +40,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents out to 16 shards of nearly equal bytes."""
-    return shard_documents(documents(spark, folder)).select(
+    """Deal all documents out to 16 shards of nearly equal bytes; the slot map is saved as version 1."""
+    return shard_documents(documents(spark, folder), folder=new_run_dir(spark, "slot_map")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
