@@ -29,6 +29,14 @@ def test_edits_follow_the_order_of_ids(odd_docs, odd_rows):
     assert 0.6 < long.near_edited < 0.7 and long.near_next < 0.1
 
 
+def test_passages_with_equal_short_hashes_differ_in_the_root(spark):
+    # The last 32 bits of these two passages' hashes are the same.
+    docs = spark.createDataFrame([(1, "Order 36402 has shipped."), (2, "Order 60074 has shipped.")], "doc_id long, text string")
+    one, other = (r.fingerprint.split("/") for r in fingerprint_edits(docs).collect())
+    assert one[1].split(":")[1] == other[1].split(":")[1]
+    assert one[0] != other[0] and one[1] != other[1]
+
+
 def test_next_across_groups(spark):
     docs = spark.range(0, 3000, 3).selectExpr("id AS doc_id", "cast(id AS string) AS text").repartition(7)
     got = {r.doc_id: int(r.next_text) for r in with_next(docs, ["text"], rows_per_group=50).collect()}

@@ -3,11 +3,12 @@
 Paragraphs are cut into passages at sentence ends, or after PASSAGE characters where a
 sentence is longer. Runs of passages form sections, which end at passages picked by their
 content, so that an insertion doesn't move all later borders. A section's digest is made of
-its passages', the root of the sections'. Equal texts have equal roots; where roots differ,
+its passages' 64-bit hashes, the root of the sections' digests. Equal texts have equal roots; where roots differ,
 only sections with other digests can hold the edit.
 
 A fingerprint is text: the root, then each section as its digest and its passages, such as
-``root/digest:passage,passage/digest:passage``.
+``root/digest:passage,passage/digest:passage``. Passages are printed as the last 32 bits of
+their hashes, enough to find an edit within a section.
 
 Everything is built from DataFrame functions and runs inside the JVM.
 """
@@ -26,7 +27,7 @@ PIECES = r"[^.!?\n]{1,%d}[.!?]*\s?|[.!?]+\s?|\n" % PASSAGE
 
 def passages(text: Column) -> Column:
     """Hashes of a text's passages, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), lambda p: F.xxhash64(p).bitwiseAND(0xFFFFFFFF))
+    return F.transform(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), lambda p: F.xxhash64(p))
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -34,10 +35,14 @@ def fingerprint(hashes: Column) -> Column:
     n = F.size(hashes)
     ends = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: (i == n) | (F.get(hashes, i - 1) % SECTION == 0))
     starts = F.concat(F.array(F.lit(0)), ends)
-    leaves = F.zip_with(F.slice(starts, 1, F.size(ends)), ends, lambda a, b: F.array_join(F.transform(
-        F.slice(hashes, a + 1, b - a), lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), ","))
-    sections = F.when(n > 0, F.transform(leaves, lambda x: F.concat(F.substring(F.md5(x.cast("binary")), 1, 16), F.lit(":"), x))).otherwise(
-        F.array().cast("array<string>"))
+    leaves = F.zip_with(F.slice(starts, 1, F.size(ends)), ends, lambda a, b: F.slice(hashes, a + 1, b - a))
+
+    def section(own: Column) -> Column:
+        digest = F.md5(F.array_join(own.cast("array<string>"), ",").cast("binary"))
+        printed = F.transform(own, lambda h: F.lower(F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0")))
+        return F.concat(F.substring(digest, 1, 16), F.lit(":"), F.array_join(printed, ","))
+
+    sections = F.when(n > 0, F.transform(leaves, section)).otherwise(F.array().cast("array<string>"))
     body = F.array_join(sections, "/")
     return F.concat(F.md5(body.cast("binary")), F.lit("/"), body)
 
