@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.fingerprints import fingerprint_edits
 from vitrine.llm.huffman import read_tokens, write_tokens
+from vitrine.llm.infilling import STORED, digest_examples, fill_in_middle, store_texts
 from vitrine.llm.language import identify_languages, page_documents
 from vitrine.llm.mixing import mix_counts
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.quality import judge_quality
 from vitrine.llm.repeats import remove_repeats
+from vitrine.llm.resampling import resample
 from vitrine.llm.sharding import shard_documents
 from vitrine.llm.shared import documents
 from vitrine.llm.simhash import near_duplicates
 from vitrine.llm.tokens import word_bpe_path
 from vitrine.llm.toxicity import score_toxicity
+from vitrine.llm.warc import read_archives, write_archives
 from vitrine.sources.storage import new_run_dir
 
 
@@ -90,3 +93,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(documents(spark, folder))
     return cut.select("document.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and restore its text from the example."""
+    store = new_run_dir(spark, "framed_texts")
+    store_texts(documents(spark, folder), store)
+    examples = fill_in_middle(spark.read.schema(STORED).parquet(store))
+    return digest_examples(examples).withColumnRenamed("n_lines", "n")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents that is most like the benchmark's texts."""
+    return resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all raw pages as WARC records, repeated ones once, and read the archives back."""
+    out = new_run_dir(spark, "page_archives")
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), out)
+    return read_archives(spark, out).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
