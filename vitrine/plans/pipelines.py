@@ -19,7 +19,7 @@ from vitrine.operators import cleaning, kpis, measures, quality
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar
 from vitrine.plans.model import Shop, StoredShop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
-from vitrine.sources import files
+from vitrine.sources import files, keyed
 from vitrine.sources.sinks import ensure_namespace, has_table, read_table, write_table
 from vitrine.sources.storage import checkpoint_dir
 
@@ -248,38 +248,25 @@ MERGE_KEYS = {
     "category_name_translation": ("product_category_name",),
 }
 
-def merge_by_key(current: DataFrame | None, batch: DataFrame, keys) -> DataFrame:
-    """``current`` with rows whose key occurs in ``batch`` replaced by the batch's rows.
 
-    Rows identical in every column are kept once, so merging the same batch
-    again gives the same table.
-    """
-    incoming = batch.distinct()
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(incoming)
-
-
-def merge_cleaned_tables(spark: SparkSession, raw_batch: dict[str, DataFrame], target: str) -> DataFrame:
+def merge_cleaned_tables(spark: SparkSession, raw_batch: dict[str, DataFrame], target: str,
+                         parts: int = keyed.DEFAULT_PARTS) -> DataFrame:
     """Clean one batch of raw tables and merge it by key into the tables stored in ``target``.
 
-    Each merged table is written as a new complete version next to the
-    previous one; readers take the latest version with a success marker, so a
-    stopped merge leaves the last complete version in place and rerunning it
-    resumes without loss or duplication. Returns one row per table with its
-    row count after the merge.
+    Each table is kept in ``parts`` parts by key, and only those that the batch changes are
+    written anew (see ``vitrine.sources.keyed``). A stopped merge leaves the last complete version
+    of each table in place, rerunning it resumes without loss or duplication, and merging a
+    batch again writes nothing. Returns one row per table with its row count after the merge.
     """
     shop = Shop.from_tables(spark, raw_batch)
     present = {STORED_NAME[raw_name] for raw_name in raw_batch}
     if "products" in present and "category_name_translation" not in present:
         raise ValueError("a batch with products needs the category translation table")
+    ensure_namespace(spark, target)
     for name in STORED_TABLES:
-        if name not in present:
-            continue
-        batch = quality.conform(shop.cleaned(name), CLEANED_SCHEMAS[name])
-        current = read_table(spark, target, name) if has_table(spark, target, name) else None
-        write_table(merge_by_key(current, batch, MERGE_KEYS[name]), target, name)
+        if name in present:
+            batch = quality.conform(shop.cleaned(name), CLEANED_SCHEMAS[name])
+            keyed.merge_table(batch, target, name, MERGE_KEYS[name], parts)
     return _counts({name: read_table(spark, target, name) for name in STORED_TABLES if has_table(spark, target, name)})
 
 
