@@ -166,3 +166,20 @@ def gross_margin_by_quarter(items: DataFrame, costs: DataFrame) -> DataFrame:
             .withColumn("gross_profit", (F.col("revenue") - F.col("cost")).cast("decimal(22,2)"))
             .withColumn("gross_margin_pct", pct_of("gross_profit", "revenue", 2, 2))
             .orderBy("year", "quarter"))
+
+
+def unusual_sales_days(daily: DataFrame, weeks: int = 8) -> DataFrame:
+    """``daily`` (customer_state, order_date, orders) with ``is_unusual``: far more orders than usual that day.
+
+    Usual is the median of the same state and weekday in the ``weeks`` weeks before and after, so
+    that neither seasons nor weekends stand out, and one odd day doesn't move it. A day is
+    unusual at over three times that, if chance doesn't explain it: counts of orders vary by
+    about the root of their mean, so their roots vary by half an order wherever they are.
+    """
+    day = F.datediff("order_date", F.lit("1970-01-01").cast("date"))
+    same_weekday = Window.partitionBy("customer_state", F.dayofweek("order_date")).orderBy(day).rangeBetween(-7 * weeks, 7 * weeks)
+    # A window holds at most one day for each week.
+    return (daily.withColumn("_near", F.sort_array(F.collect_list("orders").over(same_weekday)))
+            .withColumn("_usual", F.element_at("_near", F.ceil(F.size("_near") / 2).cast("int")))
+            .select("customer_state", "order_date", "orders",
+                    ((F.col("orders") > 3 * F.col("_usual")) & (F.sqrt("orders") - F.sqrt("_usual") > 2.5)).alias("is_unusual")))

@@ -11,6 +11,8 @@ partial aggregation before its shuffle; windows run only over aggregated rows
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -377,6 +379,12 @@ def freight_share_by_state(star_item_rows: DataFrame) -> DataFrame:
             .orderBy("customer_state", "year_quarter"))
 
 
+def daily_orders_by_state(star: DataFrame) -> DataFrame:
+    """Orders per customer state and purchase date; days without orders have no row."""
+    return (star.groupBy("customer_state", F.col("purchase_date").alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
 def sales_measures(star_item_rows: DataFrame, by: list[str] | tuple = (), cost: Column | None = None) -> DataFrame:
     """Revenue, orders, AOV and customers at any grain; with ``cost``, gross profit and margin too.
 
@@ -399,3 +407,58 @@ def sales_measures(star_item_rows: DataFrame, by: list[str] | tuple = (), cost:
                .withColumn("gross_profit_margin_pct", pct_of("gross_profit", "total_revenue", 2, 2)))
         columns += ["total_cost", "gross_profit", "gross_profit_margin_pct"]
     return out.select(*columns)
+
+
+CUBE_COLUMNS = ("customer_state", "product_category_name_english", "year_quarter")
+
+
+def sales_cube(star_item_rows: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Revenue, orders, AOV and customers for every subset of state, category and quarter.
+
+    ``grain`` names the columns grouped by ('total' for none); the others are NULL. Items without
+    an English category form a group of their own. An order or person that occurs in several groups
+    counts once in each, and once in the coarser groups.
+
+    Items are reduced to one row per order and category, saved once. Revenue adds up over these
+    rows. So do orders, if each order is marked once for the grains without a category. Only
+    customers have to be told apart at every grain: each person's few different combinations
+    are collected, and every grain then counts a person once per group.
+    """
+    state, category, quarter = CUBE_COLUMNS
+    per_product = (star_item_rows.groupBy("order_id", "product_id", "customer_unique_id", state, quarter)
+                   .agg(F.sum(F.col("total_item_value") * F.col("copies")).alias("_value")))
+    first_product = F.row_number().over(Window.partitionBy("order_id").orderBy("product_id")) == 1
+    rows = (per_product.withColumn("_first", first_product.cast("int"))
+            .join(dim_prod.select("product_id", category), "product_id", "left")
+            .groupBy("order_id", category, "customer_unique_id", state, quarter)
+            .agg(F.sum("_value").alias("_value"), F.max("_first").alias("_first"))
+            .checkpoint(eager=True))
+
+    sums = (rows.groupBy(*CUBE_COLUMNS)
+            .agg(F.sum("_value").alias("_value"), F.count("*").alias("_in_category"), F.sum("_first").alias("_orders"))
+            .cube(*CUBE_COLUMNS)
+            .agg(F.sum("_value").cast("decimal(21,2)").alias("total_revenue"),
+                 F.when(F.grouping(category) == 0, F.sum("_in_category")).otherwise(F.sum("_orders")).alias("total_orders"),
+                 _grain([F.grouping(c) == 0 for c in CUBE_COLUMNS]).alias("grain"))
+            .withColumn("customers", F.lit(0).cast("long")))
+
+    def at_grain(used: tuple[bool, ...]) -> Column:
+        def masked(combination: Column) -> Column:
+            kept = [F.when(F.lit(u), combination[c]).alias(c) for c, u in zip(CUBE_COLUMNS, used)]
+            return F.struct(_grain([F.lit(u) for u in used]).alias("grain"), *kept)
+        return F.array_distinct(F.transform("_found", masked))
+
+    grains = [at_grain(used) for used in product((True, False), repeat=len(CUBE_COLUMNS))]
+    people = (rows.groupBy("customer_unique_id").agg(F.collect_set(F.struct(*CUBE_COLUMNS)).alias("_found"))
+              .select(F.explode(F.flatten(F.array(*grains))).alias("g")).select("g.*")
+              .groupBy("grain", *CUBE_COLUMNS).agg(F.count("*").alias("customers")))
+    nothing = {"total_revenue": F.lit(None).cast("decimal(21,2)"), "total_orders": F.lit(None).cast("long")}
+    return (sums.unionByName(people.withColumns(nothing)).groupBy("grain", *CUBE_COLUMNS)
+            .agg(F.max("total_revenue").alias("total_revenue"), F.max("total_orders").alias("total_orders"),
+                 F.max("customers").alias("customers"))
+            .select("grain", *CUBE_COLUMNS, "total_revenue", "total_orders", _aov(), "customers"))
+
+
+def _grain(used: list[Column]) -> Column:
+    names = F.concat_ws("+", *[F.when(u, F.lit(c)) for c, u in zip(CUBE_COLUMNS, used)])
+    return F.when(names == "", F.lit("total")).otherwise(names)

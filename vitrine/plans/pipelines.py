@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, kpis, measures, quality
@@ -270,6 +270,79 @@ def merge_cleaned_tables(spark: SparkSession, raw_batch: dict[str, DataFrame], t
     return _counts({name: read_table(spark, target, name) for name in STORED_TABLES if has_table(spark, target, name)})
 
 
+def store_load(raw: dict[str, DataFrame], target: str, names, parts: int = keyed.DEFAULT_PARTS) -> None:
+    """Clean raw tables and store the cleaned tables ``names`` in the folder ``target``, ready to be compared."""
+    shop = Shop.from_tables(next(iter(raw.values())).sparkSession, raw)
+    for name in names:
+        keyed.store_table(quality.conform(shop.cleaned(name), CLEANED_SCHEMAS[name]), target, name, MERGE_KEYS[name], parts)
+
+
+def compare_loads(spark: SparkSession, earlier: str, later: str, names) -> DataFrame:
+    """Rows that were inserted, deleted or updated between two loads stored by ``store_load``.
+
+    Returns a row per key: its table, the key's values joined by '|', the change, and for updates the
+    names of the columns that differ. Checksums of the tables' parts tell which parts are equal;
+    only the others are joined. Rows that repeat in full count once; apart from these, each
+    table's merge key is taken to be unique.
+    """
+    found = []
+    for name in names:
+        keys = MERGE_KEYS[name]
+        old, new = (df.withColumn("_there", F.lit(True)) for df in keyed.differing_rows(spark, earlier, later, name))
+        old, new = old.alias("old"), new.alias("new")
+        columns = sorted(c for c in CLEANED_SCHEMAS[name].names if c not in keys)
+        both = old.join(new, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys], "full")
+        differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+        change = (F.when(F.col("old._there").isNull(), "inserted").when(F.col("new._there").isNull(), "deleted")
+                  .when(F.size(differing) > 0, "updated"))
+        key = F.concat_ws("|", *[F.coalesce(F.col(f"old.{k}"), F.col(f"new.{k}")).cast("string") for k in keys])
+        found.append(both.select(F.lit(name).alias("table_name"), key.alias("row_key"), change.alias("change"),
+                                 F.when(change == "updated", F.concat_ws(",", differing)).alias("changed_columns")).where("change IS NOT NULL"))
+    return reduce(DataFrame.unionByName, found)
+
+
+# Dashboard panels and what labels a row of each.
+PANELS = {
+    "kpi_cards": "year_quarter",
+    "gross_profit_by_quarter": "year_quarter",
+    "quarterly_scorecard": "year_quarter",
+    "running_revenue_by_week_of_quarter": "concat(year_quarter, '-W', lpad(CAST(week_of_quarter AS STRING), 2, '0'))",
+    "revenue_by_state": "customer_state",
+    "clv_trend_by_first_quarter": "year_quarter",
+}
+
+
+def dashboard_export(shop: Shop, target: str, cost: Column) -> DataFrame:
+    """Build and replace every dashboard panel in ``target``; returns all stored values as one long table.
+
+    A row holds the panel, the label of the panel's row (a quarter, week or state), the measure and its
+    value. ``cost`` is what one item costs, an expression over columns of the item star.
+    """
+    spark = shop.spark
+    checkpoint_dir(spark)
+    shared = measures.quarterly_kpis(shop.order_sales, shop.dim_customer, shop.calendar)
+    star, trend = shared["star"], shared["clv_trend_by_first_quarter"]
+    items = measures.star_items(shop.order_items, shop.orders, shop.order_payment, shop.dim_customer, shop.calendar)
+    panels = {
+        "kpi_cards": measures.kpi_cards(star),
+        "gross_profit_by_quarter": measures.gross_profit_by_quarter(items, cost),
+        "quarterly_scorecard": measures.quarterly_scorecard(
+            shared["kpi_transaction_value_qoq"], shared["kpi_customer_acquisition_qoq"], shared["kpi_customer_retention_qoq"], trend),
+        "running_revenue_by_week_of_quarter": measures.running_revenue_by_week_of_quarter(star),
+        "revenue_by_state": measures.revenue_by_state(star),
+        "clv_trend_by_first_quarter": trend,
+    }
+    ensure_namespace(spark, target)
+    values = []
+    for name, label in PANELS.items():
+        write_table(panels[name], target, name)
+        stored = read_table(spark, target, name)
+        shown = [c for c in stored.columns if c not in ("year", "quarter", "year_quarter", "week_of_quarter", "customer_state")]
+        values.append(stored.select(F.expr(label).alias("label"), *[F.col(c).cast("decimal(38,2)").alias(c) for c in shown])
+                      .unpivot("label", shown, "measure", "value").select(F.lit(name).alias("panel"), "label", "measure", "value"))
+    return reduce(DataFrame.unionByName, values)
+
+
 def ingest_archive(spark: SparkSession, path: str) -> DataFrame:
     """Load every '.csv' member of the zip archives at ``path`` as a text table.
 

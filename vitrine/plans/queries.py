@@ -7,14 +7,18 @@ store tables, print a report or need a checkpoint run those steps when called.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.expressions import parse_timestamp, round_money
-from vitrine.operators import cleaning, insights, kpis, measures, quality, reports
+from vitrine.functions.expressions import parse_timestamp, round_money, zero_pad
+from vitrine.operators import (
+    active_customers, cleaning, insights, kpis, measures, places, purchase_forecast, quality, reports,
+)
 from vitrine.operators.quality import conform
 from vitrine.plans import pipelines
 from vitrine.plans.model import Shop
@@ -337,6 +341,45 @@ def gross_margin_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return insights.gross_margin_by_quarter(_star_items(Shop(spark, folder)), costs)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, order value and customers at every grain of state, category and quarter."""
+    shop = Shop(spark, folder)
+    checkpoint_dir(spark)
+    return measures.sales_cube(_star_items(shop), shop.dim_product)
+
+
+def trailing_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers of the last week, month, quarter and year on every day, from stored daily summaries."""
+    target = new_run_dir(spark, "active_customers")
+    active_customers.add_daily_customers(_star(Shop(spark, folder)), target)
+    return active_customers.trailing_active_customers(spark, target)
+
+
+def predicted_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue expected from each customer in the first half of 2018, learned from earlier orders."""
+    shop = Shop(spark, folder)
+    checkpoint_dir(spark)
+    people = kpis.valid_people(shop.order_sales, shop.dim_customer)
+    return purchase_forecast.predicted_customer_value(people, dt.date(2018, 1, 1), dt.date(2018, 6, 30))
+
+
+def supply_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How far goods travel, and how far the nearest seller of the same category is, per state and category."""
+    shop = Shop(spark, folder)
+    checkpoint_dir(spark)
+    return places.supply_gaps(shop.order_items, shop.orders, shop.customers, shop.sellers, shop.products, shop.geolocation)
+
+
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of spellings that probably mean the same city."""
+    shop = Shop(spark, folder)
+    checkpoint_dir(spark)
+    occurrences = [shop.raw(table).select(F.col(f"{prefix}_city").alias("city"), F.col(f"{prefix}_state").alias("state"),
+                                          zero_pad(f"{prefix}_zip_code_prefix").alias("postcode"))
+                   for table, prefix in (("customers", "customer"), ("sellers", "seller"), ("geolocation", "geolocation"))]
+    return places.city_spellings(reduce(DataFrame.unionByName, occurrences))
+
+
 # Profiling and data quality.
 def _raw(shop: Shop) -> dict[str, DataFrame]:
     return {name: shop.raw(name) for name in RAW_TABLES}
@@ -461,3 +504,11 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = _store(spark, "cleaned", folder)
     pipelines.load_cleaned_tables(spark, folder, cleaned, report=False)
     return pipelines.dashboard_refresh(spark, cleaned, _store(spark, "dashboard", folder))
+
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store every dashboard panel, and return the stored values as one long table.
+
+    As in ``gross_profit_by_quarter``, an item's freight is taken as its cost.
+    """
+    return pipelines.dashboard_export(Shop(spark, folder), _store(spark, "dashboard_export", folder), F.col("freight_value"))

@@ -120,6 +120,28 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
     return sorted(changed)
 
 
+def store_table(df: DataFrame, target: str, name: str, keys, parts: int = DEFAULT_PARTS) -> None:
+    """Replace table ``name`` in the folder ``target`` with the different rows of ``df``, kept in parts by ``keys``."""
+    _write_parts(df.distinct().withColumn(PART, part_of(keys, parts)), table_location(target, name), parts, {})
+
+
+def differing_rows(spark: SparkSession, earlier: str, later: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Table ``name`` in the folders ``earlier`` and ``later``, without the parts that are equal in both.
+
+    Parts with as many rows and the same checksum aren't read. The tables must have the same
+    columns and be stored by the same keys; with other numbers of parts, all rows come back.
+    """
+    both = []
+    listed = [_listed(spark, table_location(target, name)) or {} for target in (earlier, later)]
+    content = [{n: (e["parts"], e["rows"], e["checksum"]) for n, e in entries.items()} for entries in listed]
+    for target, entries, own, other in zip((earlier, later), listed, content, reversed(content)):
+        location = table_location(target, name)
+        folders = [os.path.join(location, e["folder"]) for n, e in entries.items() if own[n] != other.get(n)]
+        schema = read_table(spark, target, name).schema
+        both.append(spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema))
+    return both[0], both[1]
+
+
 def _staged(batch: DataFrame, keys, parts: int) -> DataFrame:
     """The batch's different rows with their parts, computed once."""
     path = new_run_dir(batch.sparkSession, "merge_batch")
