@@ -141,3 +141,19 @@ def test_revenue_by_state_top_n_keeps_ties(spark, small):
     full = measures.revenue_by_state(star).collect()
     top = measures.revenue_by_state(star, top=3).collect()
     assert [r.customer_state for r in top] == [r.customer_state for r in full if r.revenue_rank <= 3]
+
+
+def test_archived_members_are_cut_between_records(spark, scratch):
+    # Made-up rows with line breaks and quotes inside fields; the second archive has another order of columns.
+    rows = [(str(i), f'line "{i}"\nnext, line\r\n' * (i % 4)) for i in range(200)]
+    quoted = lambda *fields: ",".join('"' + f.replace('"', '""') + '"' for f in fields) + "\n"
+    with zipfile.ZipFile(os.path.join(scratch, "a.zip"), "w") as zf:
+        zf.writestr("t.csv", "id,text\n" + "".join(quoted(*r) for r in rows))
+        zf.writestr("none.csv", "x,y\n")
+    with zipfile.ZipFile(os.path.join(scratch, "b.zip"), "w") as zf:
+        zf.writestr("t.csv", "text,id\n" + quoted("last", "200").rstrip("\n"))
+    tables = files.read_archive(spark, os.path.join(scratch, "*.zip"), piece_bytes=100)
+    assert len(tables["t.csv"].inputFiles()) > 20
+    got = sorted((int(r.id), r.text) for r in tables["t.csv"].collect())
+    assert got == [(int(i), t or None) for i, t in rows] + [(200, "last")]
+    assert tables["none.csv"].columns == ["x", "y"] and tables["none.csv"].count() == 0

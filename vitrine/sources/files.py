@@ -4,10 +4,9 @@
 quotes inside quoted fields and line breaks inside quoted fields. Every column
 is read as text unless a schema is given; empty fields become NULL.
 
-``read_archive`` loads each ``.csv`` member of zip archives. A zip member
-cannot be split, so each member is parsed by one task, streaming it from the
-archive in Python (``mapInPandas``); different archives and members run in
-parallel. Land the tables to Parquet once and query those.
+``read_archive`` loads each ``.csv`` member of zip archives. Spark has no reader for
+these, so tasks unpack the members into CSV files of moderate size first, and the CSV
+reader does the rest. Land the tables to Parquet once and query those.
 
 ``read_export`` reads one raw table: columns matched by header, missing-value
 markers as NULL, and the order of the rows kept in a column where one is wanted.
@@ -16,23 +15,28 @@ markers as NULL, and the order of the rows kept in a column where one is wanted.
 from __future__ import annotations
 
 import csv
-import io
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
+from typing import IO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The archive parsers run in Python workers; shipping them by value means the
-# workers need only the standard library and pandas, not this package.
+from vitrine.sources.storage import new_run_dir
+
+# Members are unpacked in Python workers; shipping the functions by value means the
+# workers need only pandas and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Batch size for rows handed back from the archive parser.
-ARCHIVE_BATCH_ROWS = 10_000
+# Size of the files into which archived CSV members are unpacked.
+PIECE_BYTES = 64 << 20
 
 
 # Fields that stand for a missing value in exports, besides the empty one.
@@ -40,13 +44,14 @@ MISSING_MARKERS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
                    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, multi_line: bool = True,
+             mode: str = "FAILFAST") -> DataFrame:
     """A CSV export with a header; quoted fields may hold commas, quotes and line breaks.
 
     Without ``multi_line``, fields can't hold line breaks, and large files are read by many tasks.
     """
     reader = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+              .option("quote", '"').option("escape", '"').option("mode", mode)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
@@ -94,72 +99,83 @@ def is_csv_member(name: str) -> bool:
     return name.endswith(".csv")
 
 
-_MEMBER_SCHEMA = "archive string, member string, header array<string>"
-_ROW_SCHEMA = "member string, fields array<string>"
+def _data_pieces(member: IO[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """The rest of a CSV file in pieces that end with a record: at a line break outside quotes."""
+    while piece := member.read(piece_bytes):
+        lines, quotes = [piece], piece.count(b'"')
+        while quotes % 2 or not lines[-1].endswith(b"\n"):
+            line = member.readline()
+            if not line:
+                break
+            lines.append(line)
+            quotes += line.count(b'"')
+        yield b"".join(lines)
+
+
+def _header_record(member: IO[bytes]) -> bytes:
+    record = line = member.readline()
+    while line and record.count(b'"') % 2:
+        line = member.readline()
+        record += line
+    return record
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _csv_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for name in zf.namelist():
-                    if not is_csv_member(name):
-                        continue
-                    with zf.open(name) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                        header = next(csv.reader(text), [])
-                    out.append((path, name, header))
-        yield pd.DataFrame(out, columns=["archive", "member", "header"])
-
-
-def _rows(member: str, columns: list[str]):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(sys.maxsize)
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    if member not in zf.namelist():
-                        continue
-                    with zf.open(member) as raw:
-                        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                        header = next(reader, [])
-                        # Archives may order a member's columns differently.
-                        places = [header.index(c) if c in header else None for c in columns]
-                        rows = []
-                        for fields in reader:
-                            rows.append([fields[p] or None if p is not None and p < len(fields) else None for p in places])
-                            if len(rows) >= ARCHIVE_BATCH_ROWS:
-                                yield pd.DataFrame({"member": member, "fields": rows})
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame({"member": member, "fields": rows})
-    return parse
-
-
-def archive_members(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """(member name, header columns) of every '.csv' member of the archives at ``path``.
-
-    Only names and headers reach the driver: one short row per member.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    rows = files.mapInPandas(_members, _MEMBER_SCHEMA).collect()
-    seen: dict[str, list[str]] = {}
-    for r in rows:
-        seen.setdefault(r["member"], list(r["header"]))
-    return sorted(seen.items())
+        for archive in batch["archive"]:
+            files, name = fs.FileSystem.from_uri(archive)
+            with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf:
+                members = [m for m in zf.namelist() if is_csv_member(m)]
+            yield pd.DataFrame({"archive": archive, "member": members})
 
 
-def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def _unpacked(folder: str, piece_bytes: int):
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        target, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for archive, member in zip(batch["archive"], batch["member"]):
+                files, name = fs.FileSystem.from_uri(archive)
+                with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf, zf.open(member) as raw:
+                    header = _header_record(raw)
+                    columns = next(csv.reader([header.decode("utf-8-sig")]), [])
+                    # Each attempt writes files of its own, so those of a lost task are in nobody's way.
+                    attempt, found = uuid.uuid4().hex, []
+                    target.create_dir(f"{root}/{attempt}")
+                    for number, piece in enumerate(_data_pieces(raw, piece_bytes)):
+                        found.append(f"{attempt}/{number:06d}.csv")
+                        with target.open_output_stream(f"{root}/{found[-1]}", compression=None) as out:
+                            out.write(header if header.endswith(b"\n") else header + b"\n")
+                            out.write(piece)
+                yield pd.DataFrame({"member": [member], "header": [columns], "files": [found]})
+    return unpack
+
+
+def read_archive(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> dict[str, DataFrame]:
     """One all-text DataFrame per '.csv' member of the zip archives at ``path``, by member name.
 
-    Columns are matched by the header of each archive's member; empty fields are NULL. Members
-    whose names do not end in '.csv' (such as 'notes.txt' or 'x.CSV') are
-    ignored.
+    Tasks unpack the members to the shared folder first, each as a stream, so neither archives nor
+    members need to fit in memory. They are cut between records into files of some
+    ``piece_bytes``, which Spark's CSV reader then reads in parallel. Columns are matched by the header
+    of each archive's member; empty fields are NULL. Members whose names do not end in '.csv'
+    (such as 'notes.txt' or 'x.CSV') are ignored. Quotes must stand around fields, and doubled within.
     """
-    tables = {}
-    for member, header in archive_members(spark, path):
-        files = spark.read.format("binaryFile").load(path).select("content")
-        parsed = files.mapInPandas(_rows(member, header), _ROW_SCHEMA)
-        tables[member] = parsed.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(header)])
-    return tables
+    folder, tasks = new_run_dir(spark, "unpacked_archives"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Only paths are read here, not the files' content.
+    archives = spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive"))
+    members = archives.repartitionByRange(tasks, "archive").mapInPandas(_csv_members, "archive string, member string")
+    unpacked = (members.repartitionByRange(tasks, "archive", "member")
+                .mapInPandas(_unpacked(f"{folder}/data", piece_bytes), "member string, header array<string>, files array<string>"))
+    unpacked.write.parquet(f"{folder}/members")
+
+    by_header: dict[str, dict[tuple, list[str]]] = {}
+    for r in spark.read.parquet(f"{folder}/members").orderBy("member").toLocalIterator():
+        by_header.setdefault(r.member, {}).setdefault(tuple(r.header), []).extend(f"{folder}/data/{f}" for f in r.files)
+    return {member: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                           [_texts(spark, files, header) for header, files in found.items()])
+            for member, found in by_header.items()}
+
+
+def _texts(spark: SparkSession, files: list[str], header: tuple[str, ...]) -> DataFrame:
+    """The unpacked files of one header; short records end in NULLs."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    return read_csv(spark, files, schema, mode="PERMISSIVE") if files else spark.createDataFrame([], schema)
