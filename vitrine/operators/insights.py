@@ -15,11 +15,12 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order with items or payments: their sums, and what was paid beyond the items' value.
 
     Payment rows equal in every column are copies made by the export and count once.
-    A side that an order lacks is NULL, and counts as 0 in ``difference``.
+    A side that an order lacks is NULL, and counts as 0 in ``difference``. Payments are shuffled
+    once, by order, for both steps.
     """
     owed = items.groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).cast("decimal(21,2)").alias("item_value"))
-    paid = payments.distinct().groupBy("order_id").agg(
+    paid = payments.repartition("order_id").distinct().groupBy("order_id").agg(
         F.sum("payment_value").cast("decimal(22,2)").alias("paid_value"))
     difference = F.coalesce("paid_value", F.lit(0)) - F.coalesce("item_value", F.lit(0))
     return owed.join(paid, "order_id", "full").select(

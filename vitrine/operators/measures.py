@@ -76,6 +76,16 @@ def kpi_cards(star: DataFrame) -> DataFrame:
     ).orderBy("year", "quarter")
 
 
+def kpi_cards_with_profit(star: DataFrame, star_item_rows: DataFrame, cost: Column) -> DataFrame:
+    """``kpi_cards`` with a gross profit card: profit, margin and the profit's change over the previous row.
+
+    ``cost`` is what one item costs, see ``gross_profit_by_quarter``.
+    """
+    profit = gross_profit_by_quarter(star_item_rows, cost).select(
+        "year_quarter", "gross_profit", "gross_profit_margin_pct", "gross_profit_qoq_pct")
+    return kpi_cards(star).join(profit, "year_quarter").orderBy("year", "quarter")
+
+
 def dashboard_totals(star: DataFrame) -> DataFrame:
     """One row of grand totals: revenue, orders, AOV recomputed at this grain, customers."""
     return (star.agg(*_order_measures(),

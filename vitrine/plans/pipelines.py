@@ -10,12 +10,14 @@ tables back, so their row counts are the counts actually stored.
 from __future__ import annotations
 
 import os
+import threading
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cleaning, kpis, measures, quality
+from vitrine.operators import checks, cleaning, kpis, measures, quality
 from vitrine.operators.star import DEFAULT_CALENDAR, Calendar
 from vitrine.plans.model import Shop, StoredShop
 from vitrine.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, STORED_NAME, STORED_TABLES
@@ -37,16 +39,32 @@ def _print_table(title: str, df: DataFrame) -> None:
         print("  ", ", ".join(f"{k}={v}" for k, v in r.asDict().items()))
 
 
-def print_geolocation_report(report: cleaning.GeolocationReport, stored: DataFrame) -> None:
-    """What collapsing geolocation did; ``stored`` is its result, already written."""
-    counts = report.counts()
-    print(f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows "
-          f"removed, {stored.count()} prefixes")
+def reported_geolocation(geo: DataFrame, report: cleaning.GeolocationReport) -> DataFrame:
+    """``geo``, which prints what collapsing geolocation did once it has run."""
+    prefixes = Observation()
+    watched = geo.observe(prefixes, F.count(F.lit(1)).alias("rows"))
 
+    def line() -> str:
+        counts = report.counts()
+        return (f"geolocation: {counts['raw_rows']} raw rows, {counts['duplicate_rows']} duplicate rows "
+                f"removed, {prefixes.get['rows']} prefixes")
 
-def print_unmatched_categories(products: DataFrame) -> None:
-    counts = quality.unmatched_category_count(products).first()
-    print(f"products: {counts.unmatched_products} of {counts.products} without an English category name")
+    _print_later(line)
+    return watched
+
+
+def reported_products(products: DataFrame) -> DataFrame:
+    """``products``, which print how many have no English category once they have run."""
+    counts = Observation()
+    watched = products.observe(counts, F.count(F.lit(1)).alias("rows"),
+                               F.count_if(F.col("product_category_name_english").isNull()).alias("unmatched"))
+    _print_later(lambda: "products: {unmatched} of {rows} without an English category name".format(**counts.get))
+    return watched
+
+
+def _print_later(line: Callable[[], str]) -> None:
+    """Print a line that waits for counts already being observed, without holding up the caller."""
+    threading.Thread(target=lambda: print(line()), daemon=True).start()
 
 
 def cleaned_tables(shop: Shop, report: bool = True) -> dict[str, DataFrame]:
@@ -95,11 +113,26 @@ def load_cleaned_tables(spark: SparkSession, folder: str, target: str,
     return _counts(_store_cleaned(Shop(spark, folder), target, report, buckets))
 
 
+def load_and_check(spark: SparkSession, folder: str, target: str,
+                   rules: dict[str, dict[str, str]] = checks.RULES) -> DataFrame:
+    """Load the cleaned tables like ``load_cleaned_tables`` and count the rows that break each rule.
+
+    The rules are checked while the tables are written, so each is read and cleaned once. Returns one
+    row per rule: its table, name, the table's rows and the rows that break it.
+    """
+    shop, seen = Shop(spark, folder), {}
+    for name, table_rules in rules.items():
+        shop.__dict__[name], seen[name] = checks.watched(shop.cleaned(name), table_rules)
+    _store_cleaned(shop, target, report=False)
+    return checks.check_report(spark, seen, rules)
+
+
 def _store_cleaned(shop: Shop, target: str, report: bool, buckets: int | None = None) -> dict[str, DataFrame]:
     """Clean and replace all nine tables; returns them as stored."""
     spark = shop.spark
-    geo, geo_report = cleaning.clean_geolocation(shop.raw("geolocation"), report=True)
-    shop.__dict__["geolocation"] = geo
+    if report:
+        shop.__dict__["geolocation"] = reported_geolocation(*cleaning.clean_geolocation(shop.raw("geolocation"), report=True))
+        shop.__dict__["products"] = reported_products(shop.products)
     tables = cleaned_tables(shop, report)
     ensure_namespace(spark, target)
     for name, df in tables.items():
@@ -107,9 +140,6 @@ def _store_cleaned(shop: Shop, target: str, report: bool, buckets: int | None =
         write_table(df, target, name, bucket_by=bucket)
     stored = {name: read_table(spark, target, name) for name in STORED_TABLES}
     quality.assert_unique(stored["geolocation"], ["geolocation_zip_code_prefix"], "geolocation")
-    if report:
-        print_geolocation_report(geo_report, stored["geolocation"])
-        print_unmatched_categories(stored["products"])
     return stored
 
 

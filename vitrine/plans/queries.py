@@ -27,12 +27,6 @@ from vitrine.sources.raw import read_raw, raw_tables
 from vitrine.sources.storage import checkpoint_dir, new_run_dir, work_dir
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Cleaned tables.
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers typed, postcode prefixes zero-padded to five digits."""
@@ -42,12 +36,9 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 def clean_geolocation(spark: SparkSession, folder: str) -> DataFrame:
     """One row per padded postcode prefix with mean coordinates and first city and state.
 
-    Prints the raw rows, the repeats removed and the prefixes found.
+    Prints the raw rows, the repeats removed and the prefixes found once the result has run.
     """
-    geo, report = cleaning.clean_geolocation(Shop(spark, folder).raw("geolocation"), report=True)
-    stored = _stored(spark, geo, "clean_geolocation")
-    pipelines.print_geolocation_report(report, stored)
-    return stored
+    return pipelines.reported_geolocation(*cleaning.clean_geolocation(Shop(spark, folder).raw("geolocation"), report=True))
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +69,9 @@ def clean_category_translation(spark: SparkSession, folder: str) -> DataFrame:
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products with filled category, corrected column names and English category.
 
-    Prints how many have no English category name.
+    Prints how many have no English category name once the result has run.
     """
-    stored = _stored(spark, Shop(spark, folder).products, "clean_products")
-    pipelines.print_unmatched_categories(stored)
-    return stored
+    return pipelines.reported_products(Shop(spark, folder).products)
 
 
 def clean_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,6 +481,11 @@ def load_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.load_cleaned_tables(spark, folder, _store(spark, "cleaned", folder))
 
 
+def load_and_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cleaned tables and count the rows that break each rule, in the same pass."""
+    return pipelines.load_and_check(spark, folder, _store(spark, "cleaned", folder))
+
+
 def register_star_views(spark: SparkSession, folder: str) -> DataFrame:
     """Load the cleaned tables, then create or replace the star and KPI views over them."""
     target = _store(spark, "cleaned", folder)

@@ -8,6 +8,7 @@ rest and receives the pushed-down filters.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,17 +24,21 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Known tables are read with their declared raw schema: a file without one of
     its columns is refused here, and one whose columns have other types fails to
-    read rather than being silently reinterpreted.
+    read rather than being silently reinterpreted. A session looks at a table's columns once.
     """
-    found = spark.read.parquet(table_path(folder, name))
     if name not in RAW_SCHEMAS:
-        return found
-    missing = sorted(set(RAW_SCHEMAS[name].names) - set(found.columns))
+        return spark.read.parquet(table_path(folder, name))
+    missing = sorted(set(RAW_SCHEMAS[name].names) - _columns(spark, table_path(folder, name)))
     if missing:
         raise ValueError(f"raw table {name} lacks the columns {', '.join(missing)}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+@lru_cache(maxsize=1000)
+def _columns(spark: SparkSession, path: str) -> frozenset[str]:
+    return frozenset(spark.read.parquet(path).columns)
+
+
 def raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     """The raw export tables present in ``folder``, by name."""
     return {name: read_raw(spark, folder, name) for name in names
