@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 
 from vitrine.llm import queries
-from vitrine.llm.sharding import SlotMap, shard_documents
+from vitrine.llm.sharding import SlotMap, shard_documents, with_slots
 
 
 def test_the_shard_job_saves_its_slot_map(spark, odd_docs, scratch, monkeypatch):
@@ -56,3 +56,9 @@ def test_kept_map_is_edited(spark, odd_docs, scratch):
     before = {(r.virtual_slot, r.shard) for r in shard_documents(odd_docs, 4, folder).collect()}
     after = {(r.virtual_slot, r.shard) for r in shard_documents(odd_docs, 4, folder).collect()}
     assert before == after and SlotMap.load(spark, folder).version == 2
+
+
+def test_an_edited_text_keeps_its_slot(spark):
+    rows = lambda suffix: spark.createDataFrame([(k, f"text {k}{suffix}") for k in range(50)] + [(None, "no id")], "doc_id long, text string")
+    slots = [sorted((str(r.doc_id), r.virtual_slot) for r in with_slots(rows(suffix)).collect()) for suffix in ("", " edited")]
+    assert slots[0] == slots[1]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from vitrine.llm.huffman import Code, code_lengths, read_tokens, write_tokens
-from vitrine.llm.packing import pack_documents, piece_lengths
+from vitrine.llm.packing import LEAST_PIECE, HarmonicPacker, pack_documents
 from vitrine.llm.tokens import text_encoder, word_bpe_path
 
 
@@ -70,13 +70,9 @@ def test_token_files_of_nothing(spark, no_docs, scratch):
     assert read_tokens(spark, scratch + "/t").count() == 0
 
 
-def test_piece_lengths():
-    assert piece_lengths(4096 * 2 + 5, 4096) == [4096, 4096, 4, 1]
-    assert piece_lengths(1, 4096) == [1]
-
-
-def test_sequences_hold_every_id_once_without_padding(odd_docs, odd_rows):
-    pieces = pack_documents(odd_docs, word_bpe_path(), 2, 256).collect()
+@pytest.mark.parametrize("capacity", [256, 1024])
+def test_sequences_hold_every_id_once_with_little_padding(odd_docs, odd_rows, capacity):
+    pieces = pack_documents(odd_docs, word_bpe_path(), 2, capacity).collect()
     sequences, documents = {}, {}
     for p in pieces:
         assert p.length * 4 == len(p.ids)
@@ -87,7 +83,7 @@ def test_sequences_hold_every_id_once_without_padding(odd_docs, odd_rows):
         for offset, length in sorted(places):
             assert offset == end
             end += length
-        assert end <= 256 and end & end - 1 == 0
+        assert capacity - LEAST_PIECE < end <= capacity or end & end - 1 == 0
     for doc_id, text in {r[0]: r[1] for r in odd_rows}.items():
         copies = 2 if doc_id == 27 else 1
         want = [*direct(text), 2]
@@ -98,6 +94,28 @@ def test_sequences_hold_every_id_once_without_padding(odd_docs, odd_rows):
         assert {n for _, _, n in got} == {len(want)}
 
 
+def test_most_documents_stay_whole():
+    rng = np.random.default_rng(1)
+    lengths = np.minimum(rng.lognormal(6.3, 1, 5000).astype(int) + 1, 60_000)
+    packer = HarmonicPacker(4096, 0)
+    for doc_id, n in enumerate(lengths.tolist()):
+        packer.add(doc_id, np.full(n, 7, "<u4").tobytes())
+    packer.finish()
+    doc, start, length, _, total, sequence, offset = (np.array(c) for c in zip(*[(*p[:3], 0, *p[4:]) for p in packer.packed]))
+    assert length.sum() == lengths.sum() and np.bincount(doc, length).tolist() == lengths.tolist()
+    short = lengths <= 4096
+    assert (np.bincount(doc)[short] == 1).mean() > 0.85
+    used = np.bincount(sequence, length)
+    padding = np.where(used.astype(int) & used.astype(int) - 1, 4096 - used, 0)
+    assert padding.sum() < 0.001 * lengths.sum()
+    # Sequences of whole documents of one class have its fixed number of them.
+    k = 4096 // lengths[doc]
+    whole = (length == total) & (k >= 1)
+    for s in np.unique(sequence[whole & (offset == 0)])[:200]:
+        own = k[whole & (sequence == s)]
+        assert (own == own[0]).sum() <= own[0] + 1
+
+
 def test_packing_nothing(no_docs):
     assert pack_documents(no_docs, word_bpe_path(), 2).count() == 0
 

@@ -82,10 +82,11 @@ class SlotMap:
 def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Per row: ``doc_id``, ``size`` (text bytes and 1), ``text_crc32`` and its ``virtual_slot``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    # Rows without an id, or whose ids repeat, are told apart by their texts.
+    # A record keeps its slot when its text is edited. Only rows without an id are told apart by their texts.
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
     return docs.select(
         F.col("doc_id"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)).cast("int").alias("virtual_slot"))
+        F.pmod(key, F.lit(slots)).cast("int").alias("virtual_slot"))
 
 
 def slot_bytes(rows: DataFrame, slots: int = SLOTS) -> list[int]:
@@ -103,7 +104,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16, folder: str | None = No
     the row's place in its shard, without gaps from 0. With ``folder``, the slot map is
     read from there and rebalanced, or fitted and saved if there is none yet.
 
-    NULL texts count as one byte. Identical rows share a virtual slot; an empty table
+    NULL texts count as one byte. Rows with one id share a virtual slot; an empty table
     gives no rows. Two passes over small columns, and one shuffle of them.
     """
     spark = docs.sparkSession

@@ -15,9 +15,6 @@ ASCII_SPACE = r"[\x20\x09-\x0D]+"
 ROW_KEY = ["_row_id", "_row_text"]
 NO_ID = -(2 ** 63)
 
-# Largest lookup table sent to every task; a larger one is joined by shuffle.
-LOOKUP_ROWS = 50_000
-
 
 def row_key() -> list:
     """The key columns of a documents row, NULL ids and texts included."""
@@ -52,14 +49,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salts: int = 16) -> DataFrame:
     """``rows`` inner-joined to the saved table ``lookup``, which is unique on ``key``; NULL keys match.
 
-    A lookup of at most LOOKUP_ROWS rows is broadcast. A larger one is joined by
-    shuffle with every key spread over ``salts`` tasks, so that one value holding
-    a third of all rows doesn't land in one task.
+    Every key is spread over ``salts`` tasks, so that one value holding a third of all rows
+    doesn't land in one task if the join shuffles.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     same = F.col(key).eqNullSafe(F.col("_lookup_key"))
-    if lookup.count() <= LOOKUP_ROWS:
-        return rows.join(F.broadcast(lookup), same).drop("_lookup_key")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*ROW_KEY), F.lit(salts)).cast("int"))
     spread = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return (salted.join(spread, same & (F.col("_salt") == F.col("_lookup_salt")))
