@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.sources.sinks import (
@@ -37,31 +37,34 @@ def row_hash(columns) -> Column:
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
-def _listed(spark: SparkSession, location: str) -> dict[int, dict] | None:
-    """Part number to its entry in the latest version, or None if that isn't a list of parts."""
+def _part_list(spark: SparkSession, location: str) -> DataFrame | None:
+    """The latest version's list of parts, or None if that isn't one."""
     version = latest_version(spark, location)
-    if version is None or not is_part_list(version):
-        return None
-    return {r.part: r.asDict() for r in spark.read.schema(PART_LIST).parquet(version).collect()}
+    return spark.read.schema(PART_LIST).parquet(version) if version and is_part_list(version) else None
 
 
-def _write_parts(rows: DataFrame, location: str, parts: int, kept: dict[int, dict]) -> None:
-    """Write ``rows`` as new part folders, then a version that lists these and the ``kept`` ones."""
+def _entries(part_list: DataFrame | None) -> dict[int, Row]:
+    """Part number to its entry; there are as many as the table has parts."""
+    return {r.part: r for r in part_list.collect()} if part_list is not None else {}
+
+
+def _write_parts(rows: DataFrame, location: str, parts: int, kept: DataFrame | None = None) -> None:
+    """Write ``rows`` as new part folders, then a version that lists these and the ``kept`` entries."""
     spark = rows.sparkSession
+    if kept is None and rows.isEmpty():
+        # A list of no parts would have no schema.
+        rows.drop(PART).write.parquet(new_version(spark, location))
+        return
     run = f"data/{uuid.uuid4().hex}"
     # Rebalancing splits large parts over several tasks and files, and puts small ones together.
     rows.hint("rebalance", PART).write.partitionBy(PART).parquet(os.path.join(location, run))
-    written = spark.read.schema(rows.schema).parquet(os.path.join(location, run))
     columns = [c for c in rows.columns if c != PART]
-    sums = written.groupBy(PART).agg(F.count("*").alias("rows"), F.bit_xor(row_hash(columns)).alias("checksum"))
-    new = {r[PART]: {"part": r[PART], "parts": parts, "folder": f"{run}/{PART}={r[PART]}", "rows": r["rows"], "checksum": r["checksum"]}
-           for r in sums.collect()}
-    if not new and not kept:
-        # A list of no parts would have no schema.
-        written.drop(PART).write.parquet(new_version(spark, location))
-        return
-    entries = [tuple(e[c.split()[0]] for c in PART_LIST.split(", ")) for e in (kept | new).values()]
-    spark.createDataFrame(entries, PART_LIST).coalesce(1).write.parquet(new_version(spark, location, parts=True))
+    entries = (spark.read.schema(rows.schema).parquet(os.path.join(location, run))
+               .groupBy(F.col(PART).alias("part")).agg(F.count("*").alias("rows"), F.bit_xor(row_hash(columns)).alias("checksum"))
+               .select("part", F.lit(parts).alias("parts"), F.concat(F.lit(f"{run}/{PART}="), "part").alias("folder"), "rows", "checksum"))
+    if kept is not None:
+        entries = entries.unionByName(kept)
+    entries.coalesce(1).write.parquet(new_version(spark, location, parts=True))
 
 
 def _changed_parts(current: DataFrame, incoming: DataFrame, keys) -> list[int]:
@@ -95,19 +98,20 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
     if target.startswith("catalog:"):
         return _merge_catalog_table(batch, target, name, keys, parts)
     spark, location = batch.sparkSession, table_location(target, name)
-    listed = _listed(spark, location)
+    part_list = _part_list(spark, location)
+    listed = _entries(part_list)
     if listed:
-        parts = next(iter(listed.values()))["parts"]
+        parts = next(iter(listed.values())).parts
     incoming = _staged(batch, keys, parts)
-    if listed is None:
+    if not listed:
         current = read_table(spark, target, name).distinct().withColumn(PART, part_of(keys, parts)) if has_table(spark, target, name) else None
         merged = incoming if current is None else merge_by_key(current, incoming, keys)
-        _write_parts(merged, location, parts, {})
+        _write_parts(merged, location, parts)
         return list(range(parts))
     touched = [r[0] for r in incoming.select(PART).distinct().collect()]
 
     def stored(numbers: list[int]) -> DataFrame:
-        folders = [os.path.join(location, listed[n]["folder"]) for n in numbers if n in listed]
+        folders = [os.path.join(location, listed[n].folder) for n in numbers if n in listed]
         if not folders:
             return incoming.limit(0)
         columns = incoming.drop(PART).schema
@@ -116,13 +120,13 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
     changed = _changed_parts(stored(touched), incoming, keys)
     if changed:
         merged = merge_by_key(stored(changed), incoming.where(F.col(PART).isin(changed)), keys)
-        _write_parts(merged, location, parts, {n: e for n, e in listed.items() if n not in changed})
+        _write_parts(merged, location, parts, part_list.where(~F.col("part").isin(changed)))
     return sorted(changed)
 
 
 def store_table(df: DataFrame, target: str, name: str, keys, parts: int = DEFAULT_PARTS) -> None:
     """Replace table ``name`` in the folder ``target`` with the different rows of ``df``, kept in parts by ``keys``."""
-    _write_parts(df.distinct().withColumn(PART, part_of(keys, parts)), table_location(target, name), parts, {})
+    _write_parts(df.distinct().withColumn(PART, part_of(keys, parts)), table_location(target, name), parts)
 
 
 def differing_rows(spark: SparkSession, earlier: str, later: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -132,11 +136,11 @@ def differing_rows(spark: SparkSession, earlier: str, later: str, name: str) ->
     columns and be stored by the same keys; with other numbers of parts, all rows come back.
     """
     both = []
-    listed = [_listed(spark, table_location(target, name)) or {} for target in (earlier, later)]
-    content = [{n: (e["parts"], e["rows"], e["checksum"]) for n, e in entries.items()} for entries in listed]
+    listed = [_entries(_part_list(spark, table_location(target, name))) for target in (earlier, later)]
+    content = [{n: (e.parts, e["rows"], e.checksum) for n, e in entries.items()} for entries in listed]
     for target, entries, own, other in zip((earlier, later), listed, content, reversed(content)):
         location = table_location(target, name)
-        folders = [os.path.join(location, e["folder"]) for n, e in entries.items() if own[n] != other.get(n)]
+        folders = [os.path.join(location, e.folder) for n, e in entries.items() if own[n] != other.get(n)]
         schema = read_table(spark, target, name).schema
         both.append(spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema))
     return both[0], both[1]
