@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from vitrine.llm.toxicity import score_toxicity
+from vitrine.llm.toxicity import Scorer, fit, score_toxicity
 
 # Made-up words stand for insults.
 STEMS = ["blorgh", "vrankul", "skezzit"]
@@ -33,6 +33,13 @@ def test_unseen_forms_are_found(spark):
     assert sum((scores[k] >= 0.5) == bool(t) for k, _, t in held_out) > 0.95 * len(held_out)
 
 
+def test_a_word_in_front_changes_no_verdict():
+    rows = corpus(600)
+    scorer = Scorer(fit([t.encode() for _, t, _ in rows[:400]], [toxic for *_, toxic in rows[:400]]))
+    texts = [t.encode() for _, t, _ in rows[400:]]
+    assert ((scorer(texts) >= 0.5) == (scorer([b"table " + t for t in texts]) >= 0.5)).all()
+
+
 def test_odd_rows_and_nothing(spark, odd_docs, odd_rows, no_docs):
     labels = spark.createDataFrame([(k, k % 2) for k in range(27)], "doc_id long, toxic int")
     scores = [r.score for r in score_toxicity(odd_docs, labels).collect()]

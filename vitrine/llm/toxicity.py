@@ -4,7 +4,8 @@ A word is the average of its n-grams' vectors, a passage of PASSAGE words the av
 its words, and a linear softmax tells toxic passages from others. Vectors and softmax are
 trained together. Misspelt and newly inflected insults share most n-grams with known ones,
 so they land close to them. A text is as toxic as its most toxic passage: an insult counts
-the same in a long text as in a short one.
+the same in a long text as in a short one. Passages overlap, so where an insult stands
+doesn't matter.
 
 Only whole texts are labelled. Training starts from the passages with words that toxic
 texts have more often than others, then goes on with those that the last model found
@@ -31,7 +32,7 @@ DIMENSIONS = 4
 STEPS, ROUNDS, RATE = 20, 2, 0.1
 KNOWN_WORDS = 500_000
 # Labelled texts that the model is fitted on: so many by label, and none longer than this.
-SAMPLE, SAMPLE_BYTES = {0: 2000, 1: 900}, 100_000
+SAMPLE, SAMPLE_BYTES = {0: 2000, 1: 900}, 20_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -78,13 +79,14 @@ def train(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, float]:
     ids, sizes, text_of, pairs, pair_label = [], [], [], [], []
     for k, text in enumerate(texts):
         found = [vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)]
-        ids += found
-        cuts = [min(PASSAGE, len(found) - at) for at in range(0, len(found), PASSAGE)]
-        sizes += cuts
-        text_of += [k] * len(cuts)
+        if found:
+            own = np.lib.stride_tricks.sliding_window_view(found, min(PASSAGE, len(found)))
+            ids.append(own.ravel())
+            sizes += [own.shape[1]] * len(own)
+            text_of += [k] * len(own)
         pairs += set(found)
         pair_label += [labels[k]] * (len(pairs) - len(pair_label))
-    ids, sizes, text_of = map(np.array, (ids, sizes, text_of))
+    ids, sizes, text_of = np.concatenate(ids), np.array(sizes), np.array(text_of)
     passage_of, n_words = np.repeat(np.arange(len(sizes)), sizes), len(vocabulary)
 
     grams, per_word = ngrams(list(vocabulary))
@@ -175,9 +177,8 @@ class Scorer:
         out = np.full(len(texts), self.bias)
         for k, words in enumerate(found):
             if words:
-                starts = np.arange(0, len(words), PASSAGE)
-                sizes = np.minimum(PASSAGE, len(words) - starts)
-                out[k] += (np.add.reduceat(self.odds[words], starts) / sizes).max()
+                size = min(PASSAGE, len(words))
+                out[k] += np.convolve(self.odds[words], np.full(size, 1 / size), "valid").max()
         return out
 
 
