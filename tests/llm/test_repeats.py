@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from vitrine.llm.repeats import Run, front_coded, merged, remove_repeats
+from vitrine.llm.repeats import KEY, Run, candidates, front_coded, merged, remove_repeats
 
 LENGTH = 100
 
@@ -52,15 +53,29 @@ def test_shared_passages_in_many_contexts(spark):
     check(remove_repeats(df, LENGTH), [t.encode() for t in texts])
 
 
-@pytest.mark.parametrize("most_sorted", [1, 8, 2000])
-def test_a_common_line_in_many_contexts(spark, most_sorted):
+@pytest.mark.parametrize("most_sorted, most_gathered", [(1, 1000), (8, 1000), (2000, 1000), (2000, 20), (8, 3)])
+def test_a_common_line_in_many_contexts(spark, most_sorted, most_gathered):
     rng = random.Random(6)
     noise = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     line, long = noise(80), noise(115)
     texts = [noise(rng.randrange(150)) + rng.choice([line, line, long]) + noise(rng.randrange(150)) for _ in range(60)]
     texts += [texts[0], texts[0], texts[1], texts[2][5:] + noise(20), line + "." + line]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    check(remove_repeats(df, LENGTH, most_sorted=most_sorted), [t.encode() for t in texts])
+    check(remove_repeats(df, LENGTH, most_sorted=most_sorted, most_gathered=most_gathered), [t.encode() for t in texts])
+
+
+@pytest.mark.parametrize("most_gathered", [100, 1_000_000])
+def test_rows_that_repeat_in_full_share_few_places(spark, most_gathered):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    text = noise(900)
+    texts = [text] * 1000 + [noise(50) + text[300:500] + noise(50), noise(400)]
+    rows = [(None if t == text else k, t) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    check(remove_repeats(df, LENGTH, most_gathered=most_gathered), [t.encode() for t in texts])
+    keyed = df.select(F.coalesce("doc_id", F.lit(-1)).alias(KEY[0]), F.xxhash64("text").alias(KEY[1]), "text")
+    places = candidates(keyed, LENGTH, 4, 2000, most_gathered).agg(F.max(F.size("_spots"))).first()[0]
+    assert places <= 4 * len(text.encode()) / 10
 
 
 def test_odd_rows(odd_docs, odd_rows):

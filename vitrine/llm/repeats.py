@@ -21,6 +21,8 @@ the others follow them.
 A line that many documents have gives its anchor a different suffix in each of them. Where an
 anchor has more than ``most_sorted`` different runs of windows, they aren't sorted: the hashes
 of their windows are counted over the whole cluster, and the windows that occur once stay.
+The same goes for anchors that occur more than ``most_gathered`` times. They are found
+beforehand by counts that each task sums up, so that their places never meet in one task.
 """
 
 from __future__ import annotations
@@ -43,10 +45,13 @@ ANCHOR = 64
 SEGMENT = 1 << 20        # bytes whose hashes are worked out at once
 RUN = 100_000            # suffixes that a task sorts at once
 MOST_SORTED = 2000       # different runs of windows of one anchor that a task compares; some 10 KB each
+MOST_GATHERED = 1_000_000  # places of one anchor that a task looks through; 39 bytes each
+LEAST_COUNTED = 4        # places of one anchor among BATCH others from which a task reports their number
+BATCH = 500_000          # runs of windows that a task holds before it passes them on
 KEY = ["_doc", "_check"]
-# What becomes of a run of windows: sorted, removed like the two equal ones before it, or counted.
-SORTED, FOLLOWS, COUNTED = range(3)
-SPOT = np.dtype([("anchor", "<u8"), ("block", "<u8"), ("doc", "<i8"), ("check", "<i8"), ("at", "<u4"), ("windows", "u1"), ("before", "u1")])
+# What becomes of a run of windows: sorted, removed like the two equal ones before it, counted, or not known yet.
+SORTED, FOLLOWS, COUNTED, OPEN = range(4)
+SPOT = np.dtype([("anchor", "<u8"), ("block", "<u8"), ("doc", "<i8"), ("check", "<i8"), ("at", "<u4"), ("windows", "u1"), ("before", "u1"), ("fate", "u1")])
 
 
 @lru_cache(maxsize=1)
@@ -102,7 +107,7 @@ def spots(docs: list[tuple[int, int, bytes]], length: int) -> Iterator[np.ndarra
         anchor, block, at, windows, before = blocks(np.frombuffer(b"".join(p[3] for p in waiting), np.uint8), ends, length)
         own = np.searchsorted(ends, at, side="right")
         out = np.empty(len(at), SPOT)
-        out["anchor"], out["block"], out["windows"], out["before"] = anchor, block, windows, before
+        out["anchor"], out["block"], out["windows"], out["before"], out["fate"] = anchor, block, windows, before, OPEN
         out["doc"], out["check"] = np.array([p[0] for p in waiting])[own], np.array([p[1] for p in waiting])[own]
         shift = np.array([p[2] - end + len(p[3]) for p, end in zip(waiting, ends.tolist())])
         out["at"] = at + shift[own]
@@ -121,41 +126,80 @@ def spots(docs: list[tuple[int, int, bytes]], length: int) -> Iterator[np.ndarra
         yield work()
 
 
-def _packed(spot: np.ndarray, fate: np.ndarray) -> np.ndarray:
-    """A spot's place in its document and its ``fate`` (SORTED, FOLLOWS or COUNTED) as one number."""
-    return spot["at"].astype(np.int64) << 18 | spot["windows"].astype(np.int64) << 10 | spot["before"].astype(np.int64) << 2 | fate
+def _packed(spot: np.ndarray) -> np.ndarray:
+    """A spot's place in its document and its fate (SORTED, FOLLOWS or COUNTED) as one number."""
+    return spot["at"].astype(np.int64) << 18 | spot["windows"].astype(np.int64) << 10 | spot["before"].astype(np.int64) << 2 | spot["fate"]
 
 
 def _unpacked(x: int) -> tuple[int, int, int, int]:
     return x >> 18, x >> 10 & 255, x >> 2 & 255, x & 3
 
 
-def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int) -> DataFrame:
+def batched_spots(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """The ``spots`` of a task's documents (id, check, text), about BATCH at a time."""
+    found, n = [], 0
+    for batch in batches:
+        for k in range(0, batch.num_rows, 500):
+            for spot in spots(list(zip(*(c.to_pylist() for c in batch.slice(k, 500).columns))), length):
+                found.append(spot)
+                n += len(spot)
+            if n > BATCH:
+                yield np.concatenate(found)
+                found, n = [], 0
+    if n:
+        yield np.concatenate(found)
+
+
+def settled(spot: np.ndarray, most_sorted: int) -> np.ndarray:
+    """Spots in order of anchor and text, each with its fate; a row that occurs over twice counts as two."""
+    spot = spot[np.lexsort((spot["at"], spot["check"], spot["doc"], spot["block"], spot["anchor"]))]
+    same = (spot["anchor"][1:] == spot["anchor"][:-1]) & (spot["block"][1:] == spot["block"][:-1])
+    starts = np.flatnonzero(np.r_[True, spot["anchor"][1:] != spot["anchor"][:-1]])
+    different = np.add.reduceat(np.r_[True, ~same], starts, dtype=np.int64)
+    spot["fate"] = np.repeat(np.where(different > most_sorted, COUNTED, SORTED), np.diff(np.r_[starts, len(spot)]))
+    spot["fate"][2:][same[1:] & same[:-1]] = FOLLOWS
+    for column in ("doc", "check", "at"):
+        same &= spot[column][1:] == spot[column][:-1]
+    return spot[~np.r_[False, False, same[1:] & same[:-1]][:len(spot)]]
+
+
+def common_anchors(texts: DataFrame, length: int, most_gathered: int) -> np.ndarray:
+    """Hashes of the anchors with more than ``most_gathered`` places, of which a corpus has few."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spot in batched_spots(batches, length):
+            anchors, n = np.unique(spot["anchor"], return_counts=True)
+            often = n >= LEAST_COUNTED
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[often].view(np.int64)), pa.array(n[often])], names=["anchor", "n"])
+
+    counts = texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r[0] for r in counts.where(F.col("n") > most_gathered).collect()], np.int64).view(np.uint64)
+
+
+def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int, most_gathered: int) -> DataFrame:
     """Per document key the ``spots`` whose anchors occur again, packed as numbers."""
+    texts = keyed.select(*KEY, F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    common = common_anchors(texts, length, most_gathered)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
-            spot = np.concatenate(found)
-            part = (spot["anchor"] % np.uint64(parts)).astype(np.int32)
+        for spot in batched_spots(batches, length):
+            often = np.isin(spot["anchor"], common)
+            if often.any():
+                spot = np.concatenate([spot[~often], settled(spot[often], 0)])
+            # Spots that are settled can go anywhere.
+            part = (np.where(spot["fate"] == OPEN, spot["anchor"], spot["block"]) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             spot, part = spot[order], part[order]
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             pieces = [spot[a:b] for a, b in zip(starts, np.r_[starts[1:], len(spot)])]
             # Column by column, ids and places compress well.
             data = [pa.compress(b"".join(np.ascontiguousarray(p[c]).tobytes() for c in SPOT.names), "zstd", asbytes=True) for p in pieces]
-            return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array([len(p) for p in pieces], pa.int32()), pa.array(data, pa.binary())],
-                                              names=["part", "n", "spots"])
+            yield pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array([len(p) for p in pieces], pa.int32()), pa.array(data, pa.binary())],
+                                             names=["part", "n", "spots"])
 
-        found, n = [], 0
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                for spot in spots(list(zip(*(c.to_pylist() for c in batch.slice(k, 500).columns))), length):
-                    found.append(spot)
-                    n += len(spot)
-                if n > 500_000:
-                    yield dealt(found)
-                    found, n = [], 0
-        if n:
-            yield dealt(found)
+    def out(spot: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in range(0, len(spot), 50_000):
+            part = spot[k:k + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part["doc"]), pa.array(part["check"]), pa.array(_packed(part))], names=[*KEY, "spot"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -166,7 +210,9 @@ def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int) -> D
                 for c in SPOT.names:
                     spot[c] = np.frombuffer(data, SPOT[c], n, at)
                     at += n * SPOT[c].itemsize
-                found.append(spot)
+                is_open = spot["fate"] == OPEN
+                yield from out(spot[~is_open])
+                found.append(spot[is_open])
         if not found:
             return
         spot = np.concatenate(found)
@@ -175,22 +221,23 @@ def candidates(keyed: DataFrame, length: int, parts: int, most_sorted: int) -> D
         if not len(repeated):
             return
         near = np.minimum(np.searchsorted(repeated, spot["anchor"]), len(repeated) - 1)
-        spot = spot[repeated[near] == spot["anchor"]]
-        spot = spot[np.lexsort((spot["at"], spot["check"], spot["doc"], spot["block"], spot["anchor"]))]
-        same = (spot["anchor"][1:] == spot["anchor"][:-1]) & (spot["block"][1:] == spot["block"][:-1])
-        starts = np.flatnonzero(np.r_[True, spot["anchor"][1:] != spot["anchor"][:-1]])
-        different = np.add.reduceat(np.r_[True, ~same], starts, dtype=np.int64)
-        fate = np.repeat(np.where(different > most_sorted, COUNTED, SORTED), np.diff(np.r_[starts, len(spot)]))
-        fate[2:][same[1:] & same[:-1]] = FOLLOWS
-        for k in range(0, len(spot), 50_000):
-            part = spot[k:k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part["doc"]), pa.array(part["check"]), pa.array(_packed(part, fate[k:k + 50_000]))],
-                                             names=[*KEY, "spot"])
+        yield from out(settled(spot[repeated[near] == spot["anchor"]], most_sorted))
 
-    dealt = keyed.select(*KEY, F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
-    found = (dealt.mapInArrow(find, "part int, n int, spots binary").repartition(parts, "part")
+    found = (texts.mapInArrow(find, "part int, n int, spots binary").repartition(parts, "part")
              .mapInArrow(again, f"{KEY[0]} long, {KEY[1]} long, spot long"))
-    return saved(found.groupBy(*KEY).agg(F.collect_list("spot").alias("_spots")))
+    spots_ = found.groupBy(*KEY).agg(F.sort_array(F.collect_list("spot")).alias("_all"))
+    # Of rows that repeat in full, tasks may have found the same place many times; two show that it repeats.
+    return saved(spots_.select(*KEY, F.filter("_all", lambda s, i: (i < 2) | (s != F.get("_all", i - 2))).alias("_spots")))
+
+
+def different_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows that start with a document's key, without those that repeat the one before."""
+    last = None
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:2] != last:
+                yield row
+            last = row[:2]
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -330,14 +377,13 @@ def single_windows(located: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "anchor", "doc", "check", "at"])
 
         rows: list[tuple] = []
-        for batch in batches:
-            for doc, check, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                for at, windows, before, fate in map(_unpacked, found):
-                    if fate == COUNTED:
-                        anchor = crc32(text[at + before:at + before + ANCHOR])
-                        rows += [(xxh64_intdigest(text[k:k + length]), anchor, doc, check, k) for k in range(at, at + windows)]
-                        if len(rows) > 50_000:
-                            yield out()
+        for doc, check, text, found in different_rows(batches):
+            for at, windows, before, fate in map(_unpacked, found):
+                if fate == COUNTED:
+                    anchor = crc32(text[at + before:at + before + ANCHOR])
+                    rows += [(xxh64_intdigest(text[k:k + length]), anchor, doc, check, k) for k in range(at, at + windows)]
+                    if len(rows) > 50_000:
+                        yield out()
         if rows:
             yield out()
 
@@ -363,20 +409,19 @@ def repeated_spans(located: DataFrame, length: int, parts: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 3))],
                                               names=["part", "n", "lengths", "rests", "origins"])
 
-        for batch in batches:
-            for doc, check, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                for spot in found:
-                    at, windows, before, fate = _unpacked(spot)
-                    if fate == SORTED:
-                        anchor = at + before
-                        part = crc32(text[anchor:anchor + ANCHOR]) % parts
-                        entry = text[anchor:at + windows - 1 + length] + text[at:anchor][::-1]
-                        dealt.setdefault(part, []).append((entry, (doc, check, spot)))
-                        n += 1
-                if n >= RUN:
-                    yield close()
-                    dealt.clear()
-                    n = 0
+        for doc, check, text, found in different_rows(batches):
+            for spot in found:
+                at, windows, before, fate = _unpacked(spot)
+                if fate == SORTED:
+                    anchor = at + before
+                    part = crc32(text[anchor:anchor + ANCHOR]) % parts
+                    entry = text[anchor:at + windows - 1 + length] + text[at:anchor][::-1]
+                    dealt.setdefault(part, []).append((entry, (doc, check, spot)))
+                    n += 1
+            if n >= RUN:
+                yield close()
+                dealt.clear()
+                n = 0
         if n:
             yield close()
 
@@ -442,7 +487,8 @@ def covered(spots_: list[int] | None, spans: list[int] | None, length: int) -> l
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False, most_sorted: int = MOST_SORTED) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False,
+                   most_sorted: int = MOST_SORTED, most_gathered: int = MOST_GATHERED) -> DataFrame:
     """Every row of ``docs`` (doc_id, text and others) without the bytes of repeated strings.
 
     Texts are taken as UTF-8. A byte goes if a string of ``length`` bytes that covers it also
@@ -450,8 +496,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     strings are judged on the input. Returns ``document``, a struct of the row's columns but
     ``text``, with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``spans`` (start
     and end of each run of removed bytes). With ``whole_characters``, runs shrink to character
-    borders, so that ``kept`` stays text. ``most_sorted`` doesn't change the result, only how
-    much text around a common line one task holds.
+    borders, so that ``kept`` stays text. ``most_sorted`` and ``most_gathered`` don't change the result,
+    only how much of what surrounds a common line one task holds.
 
     NULL and empty texts, and any under ``length`` bytes, stay as they are. Identical rows
     are repeats of each other. An empty table gives no rows.
@@ -462,7 +508,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     keyed = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(KEY[0]), F.xxhash64("text").alias(KEY[1]),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = candidates(keyed, length, parts, most_sorted)
+    found = candidates(keyed, length, parts, most_sorted, most_gathered)
     # The same shuffle of the texts serves both joins.
     located = keyed.join(found, KEY, "left")
     texts = located.select(*KEY, "text", "_spots")
