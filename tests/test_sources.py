@@ -8,7 +8,7 @@ import pytest
 
 from vitrine.operators import quality
 from vitrine.plans import pipelines
-from vitrine.sources.files import read_archive
+from vitrine.sources.files import read_archive, read_csv
 from vitrine.sources.raw import read_raw
 
 
@@ -26,6 +26,21 @@ def test_archive_columns_follow_each_header(spark, scratch):
     assert rows == {"1": "2", "3": "4", "5": "x" * 200_000}
 
 
+def test_large_files_with_line_breaks_in_fields_are_read_in_pieces(spark, scratch):
+    # Made-up comments with all that needs quotes.
+    rows = [(str(n), 'say ""hi"",\n' * (n % 4) + "\r\n") for n in range(300)]
+    text = "".join(f'{key},"{comment}"\n' for key, comment in rows)
+    for name, lines in (("sound", text), ("stray", text + '301,5" wide\n')):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write("key,comment\n" + lines)
+    cut = read_csv(spark, f"{scratch}/sound.csv", piece_bytes=1000)
+    assert len(cut.inputFiles()) > 5
+    assert sorted(map(tuple, cut.collect())) == sorted((key, comment.replace('""', '"')) for key, comment in rows)
+    # Where a quote stands within a field, line breaks can't be told apart by counting quotes.
+    both = read_csv(spark, [f"{scratch}/sound.csv", f"{scratch}/stray.csv"], piece_bytes=1000)
+    assert both.count() == 601 and f"file://{scratch}/stray.csv" in both.inputFiles()
+
+
 def test_reports_on_empty_tables_count_zero(spark):
     empty = spark.createDataFrame([], "k string")
     assert quality.duplicate_rows(empty).first().asDict() == {"rows": 0, "duplicate_rows": 0}
