@@ -48,19 +48,22 @@ def _entries(part_list: DataFrame | None) -> dict[int, Row]:
     return {r.part: r for r in part_list.collect()} if part_list is not None else {}
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by part: large parts are split over several tasks and files, small ones put together."""
+    return rows.hint("rebalance", PART)
+
+
 def _write_parts(rows: DataFrame, location: str, parts: int, kept: DataFrame | None = None) -> None:
     """Write ``rows`` as new part folders, then a version that lists these and the ``kept`` entries."""
-    spark = rows.sparkSession
-    if kept is None and rows.isEmpty():
+    spark, run = rows.sparkSession, f"data/{uuid.uuid4().hex}"
+    rows.write.partitionBy(PART).parquet(os.path.join(location, run))
+    stored = spark.read.schema(rows.schema).parquet(os.path.join(location, run))
+    if kept is None and stored.isEmpty():
         # A list of no parts would have no schema.
-        rows.drop(PART).write.parquet(new_version(spark, location))
+        stored.drop(PART).write.parquet(new_version(spark, location))
         return
-    run = f"data/{uuid.uuid4().hex}"
-    # Rebalancing splits large parts over several tasks and files, and puts small ones together.
-    rows.hint("rebalance", PART).write.partitionBy(PART).parquet(os.path.join(location, run))
     columns = [c for c in rows.columns if c != PART]
-    entries = (spark.read.schema(rows.schema).parquet(os.path.join(location, run))
-               .groupBy(F.col(PART).alias("part")).agg(F.count("*").alias("rows"), F.bit_xor(row_hash(columns)).alias("checksum"))
+    entries = (stored.groupBy(F.col(PART).alias("part")).agg(F.count("*").alias("rows"), F.bit_xor(row_hash(columns)).alias("checksum"))
                .select("part", F.lit(parts).alias("parts"), F.concat(F.lit(f"{run}/{PART}="), "part").alias("folder"), "rows", "checksum"))
     if kept is not None:
         entries = entries.unionByName(kept)
@@ -68,16 +71,15 @@ def _write_parts(rows: DataFrame, location: str, parts: int, kept: DataFrame | N
 
 
 def _changed_parts(current: DataFrame, incoming: DataFrame, keys) -> list[int]:
-    """Parts in which a key of ``incoming`` has other rows in ``current``, or none."""
+    """Parts in which a key of ``incoming`` has other rows in ``current``, or none.
+
+    Only hashes are exchanged. No row is there twice on either side, so those on both cancel out.
+    """
     columns = [c for c in incoming.columns if c != PART]
-    old, new = (df.select(PART, *keys, row_hash(columns).alias("_row"), F.lit(is_new).alias("_new"))
+    old, new = (df.select(PART, row_hash(keys).alias("_key"), row_hash(columns).alias("_row"), F.lit(is_new).alias("_new"))
                 for df, is_new in ((current, False), (incoming, True)))
-    is_new = F.col("_new")
-    per_key = old.unionByName(new).groupBy(PART, *keys).agg(
-        F.count_if(is_new).alias("_n_new"), F.count_if(~is_new).alias("_n_old"),
-        F.bit_xor(F.when(is_new, F.col("_row"))).alias("_h_new"), F.bit_xor(F.when(~is_new, F.col("_row"))).alias("_h_old"))
-    differs = (F.col("_n_new") > 0) & ((F.col("_n_new") != F.col("_n_old")) | ~F.col("_h_new").eqNullSafe(F.col("_h_old")))
-    return [r[0] for r in per_key.where(differs).select(PART).distinct().collect()]
+    per_key = old.unionByName(new).groupBy(PART, "_key").agg(F.bit_xor("_row").alias("_differing"), F.bool_or("_new").alias("_new"))
+    return [r[0] for r in per_key.where("_new AND _differing != 0").select(PART).distinct().collect()]
 
 
 def merge_by_key(current: DataFrame, incoming: DataFrame, keys) -> DataFrame:
@@ -92,8 +94,8 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
 
     Rows whose key exists are replaced, others inserted; rows equal in every column are stored
     once. A table that has no parts yet, such as one stored by a full load, gets ``parts`` of them
-    with its first merge; later merges keep their number. The batch is computed once and kept in
-    the table's folder or the shared checkpoint folder.
+    with its first merge; later merges keep their number. The batch is computed once: it is written to
+    a new table in a folder right away, and else to the shared checkpoint folder first.
     """
     if target.startswith("catalog:"):
         return _merge_catalog_table(batch, target, name, keys, parts)
@@ -102,11 +104,13 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
     listed = _entries(part_list)
     if listed:
         parts = next(iter(listed.values())).parts
+    elif not has_table(spark, target, name):
+        store_table(batch, target, name, keys, parts)
+        return list(range(parts))
     incoming = _staged(batch, keys, parts)
     if not listed:
-        current = read_table(spark, target, name).distinct().withColumn(PART, part_of(keys, parts)) if has_table(spark, target, name) else None
-        merged = incoming if current is None else merge_by_key(current, incoming, keys)
-        _write_parts(merged, location, parts)
+        current = read_table(spark, target, name).distinct().withColumn(PART, part_of(keys, parts))
+        _write_parts(_rebalanced(merge_by_key(current, incoming, keys)), location, parts)
         return list(range(parts))
     touched = [r[0] for r in incoming.select(PART).distinct().collect()]
 
@@ -120,13 +124,15 @@ def merge_table(batch: DataFrame, target: str, name: str, keys, parts: int = DEF
     changed = _changed_parts(stored(touched), incoming, keys)
     if changed:
         merged = merge_by_key(stored(changed), incoming.where(F.col(PART).isin(changed)), keys)
-        _write_parts(merged, location, parts, part_list.where(~F.col("part").isin(changed)))
+        _write_parts(_rebalanced(merged), location, parts, part_list.where(~F.col("part").isin(changed)))
     return sorted(changed)
 
 
 def store_table(df: DataFrame, target: str, name: str, keys, parts: int = DEFAULT_PARTS) -> None:
     """Replace table ``name`` in the folder ``target`` with the different rows of ``df``, kept in parts by ``keys``."""
-    _write_parts(df.distinct().withColumn(PART, part_of(keys, parts)), table_location(target, name), parts)
+    rows = df.withColumn(PART, part_of(keys, parts)).withColumn("_row", row_hash(df.columns))
+    # One exchange brings equal rows together, splits large parts over several tasks and puts small ones together.
+    _write_parts(rows.repartitionByRange(PART, "_row").distinct().drop("_row"), table_location(target, name), parts)
 
 
 def differing_rows(spark: SparkSession, earlier: str, later: str, name: str) -> tuple[DataFrame, DataFrame]:
