@@ -50,3 +50,19 @@ def test_reports_on_empty_tables_count_zero(spark):
 def test_reports_print_every_row(spark, capsys):
     pipelines._print_table("numbers:", spark.range(250))
     assert len(capsys.readouterr().out.splitlines()) == 251
+
+
+def test_each_archived_member_is_unpacked_by_its_own_task(spark, scratch):
+    members = int(spark.conf.get("spark.sql.shuffle.partitions")) + 4
+    with zipfile.ZipFile(f"{scratch}/many.zip", "w") as archive:
+        for i in range(members):
+            archive.writestr(f"t{i}.csv", f"a\n{i}\n")
+    context = spark.sparkContext
+    context.setJobGroup("unpack many members", "unpack many members")
+    try:
+        tables = read_archive(spark, f"{scratch}/many.zip")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("unpack many members"))
+    stages = [context.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert len(tables) == members == max(stage.numTasks for stage in stages if stage)

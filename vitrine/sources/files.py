@@ -28,7 +28,6 @@ from typing import IO
 from urllib.parse import quote
 
 import numpy as np
-import pandas as pd
 from pyarrow import ArrowInvalid, fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +37,15 @@ from pyspark.sql import types as T
 from vitrine.sources.storage import new_run_dir
 
 # Members are unpacked in Python workers; shipping the functions by value means the
-# workers need only pandas and pyarrow, not this package.
+# workers need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Size of the files into which archived CSV members are unpacked and large CSV files are cut.
 PIECE_BYTES = 64 << 20
 
+# Size of the blocks in which tasks unpack members.
+BLOCK_BYTES = 1 << 20
+
 # Names of compressed files, which can't be cut.
 COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|xz)$"
 
@@ -201,17 +203,19 @@ def is_csv_member(name: str) -> bool:
     return name.endswith(".csv")
 
 
-def _data_pieces(member: IO[bytes], piece_bytes: int) -> Iterator[bytes]:
-    """The rest of a CSV file in pieces that end with a record: at a line break outside quotes."""
-    while piece := member.read(piece_bytes):
-        lines, quotes = [piece], piece.count(b'"')
-        while quotes % 2 or not lines[-1].endswith(b"\n"):
-            line = member.readline()
-            if not line:
-                break
-            lines.append(line)
-            quotes += line.count(b'"')
-        yield b"".join(lines)
+def _piece(member: IO[bytes], block: bytes, piece_bytes: int) -> Iterator[bytes]:
+    """The text from ``block`` on, in blocks, up to the first record's end after ``piece_bytes``: a line break outside quotes."""
+    size = quotes = 0
+    while block:
+        yield block
+        size += len(block)
+        quotes += np.count_nonzero(np.frombuffer(block, np.uint8) == ord('"'))
+        if size < piece_bytes:
+            block = member.read(min(BLOCK_BYTES, piece_bytes - size))
+        elif quotes % 2 or not block.endswith(b"\n"):
+            block = member.readline()
+        else:
+            break
 
 
 def _header_record(member: IO[bytes]) -> bytes:
@@ -222,56 +226,52 @@ def _header_record(member: IO[bytes]) -> bytes:
     return record
 
 
-def _csv_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for archive in batch["archive"]:
-            files, name = fs.FileSystem.from_uri(archive)
-            with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf:
-                members = [m for m in zf.namelist() if is_csv_member(m)]
-            yield pd.DataFrame({"archive": archive, "member": members})
-
-
-def _unpacked(folder: str, piece_bytes: int):
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        target, root = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for archive, member in zip(batch["archive"], batch["member"]):
-                files, name = fs.FileSystem.from_uri(archive)
-                with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf, zf.open(member) as raw:
-                    header = _header_record(raw)
-                    columns = next(csv.reader([header.decode("utf-8-sig")]), [])
-                    # Each attempt writes files of its own, so those of a lost task are in nobody's way.
-                    attempt, found = uuid.uuid4().hex, []
-                    target.create_dir(f"{root}/{attempt}")
-                    for number, piece in enumerate(_data_pieces(raw, piece_bytes)):
-                        found.append(f"{attempt}/{number:06d}.csv")
-                        with target.open_output_stream(f"{root}/{found[-1]}", compression=None) as out:
-                            out.write(header if header.endswith(b"\n") else header + b"\n")
-                            out.write(piece)
-                yield pd.DataFrame({"member": [member], "header": [columns], "files": [found]})
-    return unpack
+def _csv_members(archive: str) -> list[tuple[int, str, str]]:
+    """The text size, archive and name of each CSV member."""
+    files, name = fs.FileSystem.from_uri(archive)
+    with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf:
+        return [(zf.getinfo(m).file_size, archive, m) for m in zf.namelist() if is_csv_member(m)]
+
+
+def _unpacked(archive: str, member: str, folder: str, piece_bytes: int) -> tuple[str, str, tuple[str, ...], list[str]]:
+    """Unpack a member into files in ``folder``: its name, archive, columns and those files."""
+    files, name = fs.FileSystem.from_uri(archive)
+    target, root = fs.FileSystem.from_uri(folder)
+    with files.open_input_file(name) as source, zipfile.ZipFile(source) as zf, zf.open(member) as raw:
+        header = _header_record(raw)
+        columns = next(csv.reader([header.decode("utf-8-sig")]), [])
+        # Each attempt writes files of its own, so those of a lost task are in nobody's way.
+        attempt, found = uuid.uuid4().hex, []
+        target.create_dir(f"{root}/{attempt}")
+        while block := raw.read(min(BLOCK_BYTES, piece_bytes)):
+            found.append(f"{folder}/{attempt}/{len(found):06d}.csv")
+            with target.open_output_stream(f"{root}/{attempt}/{len(found) - 1:06d}.csv", compression=None) as out:
+                out.write(header if header.endswith(b"\n") else header + b"\n")
+                for text in _piece(raw, block, piece_bytes):
+                    out.write(text)
+    return member, archive, tuple(columns), found
 
 
 def read_archive(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> dict[str, DataFrame]:
     """One all-text DataFrame per '.csv' member of the zip archives at ``path``, by member name.
 
-    Tasks unpack the members to the shared folder first, each as a stream, so neither archives nor
+    Tasks unpack the members to the shared folder first, one each and as a stream, so neither archives nor
     members need to fit in memory. They are cut between records into files of some
     ``piece_bytes``, which Spark's CSV reader then reads in parallel. Columns are matched by the header
     of each archive's member; empty fields are NULL. Members whose names do not end in '.csv'
     (such as 'notes.txt' or 'x.CSV') are ignored. Quotes must stand around fields, and doubled within.
     """
-    folder, tasks = new_run_dir(spark, "unpacked_archives"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, run = new_run_dir(spark, "unpacked_archives"), spark.sparkContext.parallelize
     # Only paths are read here, not the files' content.
-    archives = spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive"))
-    members = archives.repartitionByRange(tasks, "archive").mapInPandas(_csv_members, "archive string, member string")
-    unpacked = (members.repartitionByRange(tasks, "archive", "member")
-                .mapInPandas(_unpacked(f"{folder}/data", piece_bytes), "member string, header array<string>, files array<string>"))
-    unpacked.write.parquet(f"{folder}/members")
+    archives = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    members = run(archives, max(len(archives), 1)).flatMap(_csv_members).collect()
+    # A member's stream can only be read from its start, so each has a task of its own, and the longest start first.
+    members.sort(reverse=True)
+    unpacked = run(members, max(len(members), 1)).map(lambda m: _unpacked(*m[1:], folder, piece_bytes)).collect()
 
     by_header: dict[str, dict[tuple, list[str]]] = {}
-    for r in spark.read.parquet(f"{folder}/members").orderBy("member").toLocalIterator():
-        by_header.setdefault(r.member, {}).setdefault(tuple(r.header), []).extend(f"{folder}/data/{f}" for f in r.files)
+    for member, _, header, found in sorted(unpacked):
+        by_header.setdefault(member, {}).setdefault(header, []).extend(found)
     return {member: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                            [_texts(spark, files, header) for header, files in found.items()])
             for member, found in by_header.items()}
